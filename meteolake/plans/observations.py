@@ -94,6 +94,11 @@ def curated_observations(polls: DataFrame, drop_null_readings: bool = True) -> D
     typed = type_entries(raw_entries(polls))
     if drop_null_readings:
         typed = typed.where(~F.col("null_reading"))
+    return dedupe_entries(typed)
+
+
+def dedupe_entries(typed: DataFrame) -> DataFrame:
+    """The winning version per (station_id, observation_ts) of typed entries, as curated rows."""
     newest = latest_per_key(
         typed,
         keys=["station_id", "observation_ts"],
