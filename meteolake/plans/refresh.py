@@ -23,7 +23,7 @@ from meteolake import schemas
 from meteolake.config import scratch_folder
 from meteolake.operators.quality import check_rows, observed_write, results_frame
 from meteolake.operators.upsert import merge_into_partitions
-from meteolake.plans import delivery, observations, stations
+from meteolake.plans import delivery, ingest, observations, stations
 from meteolake.sources import landing, raw
 from meteolake.sources.store import Warehouse
 
@@ -240,3 +240,37 @@ def upsert_curated_observations_job(spark: SparkSession, data_dir: str) -> DataF
     warehouse.replace(observations.curated_observations(polls), "curated", "curated_observations", partition_by=["dt"])
     landed = landing.land_files(warehouse, raw.landing_files(spark, data_dir), "observations")
     return upsert_curated(warehouse, landed.select("ingested_at", "dt", "hour", "payload"))
+
+
+# Reference SQL (DuckDB dialect): the incremental jobs must equal a full
+# rebuild over the raw history with the newly landed observation files.
+
+_HISTORY_SOURCE = f"""(
+  SELECT ingested_at, dt, hour, payload FROM observation_polls
+  UNION ALL
+  SELECT ingested_at, dt, hour, payload FROM ({ingest.LAND_OBSERVATION_FILES_SQL})
+) p,"""
+
+
+def _over_history(sql: str) -> str:
+    return sql.replace("FROM observation_polls p,", "FROM " + _HISTORY_SOURCE)
+
+
+HOURLY_INGEST_AND_REFRESH_SQL = _over_history(delivery.FACT_STATION_LATEST_SQL)
+INCREMENTAL_DAILY_REFRESH_SQL = _over_history(delivery.FACT_STATION_DAILY_SQL)
+UPSERT_CURATED_OBSERVATIONS_SQL = _over_history(observations.CURATED_OBSERVATIONS_SQL)
+
+CHECKED_REFRESH_SQL = """
+SELECT * FROM (VALUES
+  ('curated_observations', 'dt', 'not_null', CAST(0 AS BIGINT), TRUE),
+  ('curated_stations', 'dt', 'not_null', 0, TRUE),
+  ('dim_station', 'station_id', 'not_null', 0, TRUE),
+  ('dim_station', 'station_id', 'unique', 0, TRUE),
+  ('fact_observation_hourly', 'station_id', 'not_null', 0, TRUE),
+  ('fact_observation_hourly', 'ts_hour', 'not_null', 0, TRUE),
+  ('fact_station_daily', 'station_id', 'not_null', 0, TRUE),
+  ('fact_station_daily', 'dt', 'not_null', 0, TRUE),
+  ('fact_station_latest', 'station_id', 'not_null', 0, TRUE),
+  ('fact_station_latest', 'station_id', 'unique', 0, TRUE)
+) AS t(table_name, column_name, check_name, failures, passed)
+"""
