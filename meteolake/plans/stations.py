@@ -125,7 +125,7 @@ snapshot AS (
 )"""
 
 
-def _station_features_cte(source: str) -> str:
+def station_features_cte(source: str) -> str:
     return f"""
 station_features AS (
   SELECT p.ingested_at, p.dt, CAST(f.key AS INTEGER) AS position,
@@ -141,7 +141,7 @@ station_features AS (
 CURATED_STATIONS_CTE = (
     STATION_SNAPSHOT_CTE
     + ","
-    + _station_features_cte("snapshot")
+    + station_features_cte("snapshot")
     + """,
 curated_stations AS (
   SELECT station_id, station_name, longitude, latitude, dt, ingested_at
@@ -156,7 +156,7 @@ dim_station AS (
 )
 
 FLATTEN_STATIONS_SQL = f"""
-WITH {_station_features_cte("station_polls")}
+WITH {station_features_cte("station_polls")}
 SELECT ingested_at, dt, position, station_id, station_name, longitude, latitude FROM station_features
 """
 
