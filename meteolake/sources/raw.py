@@ -34,3 +34,15 @@ def station_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files waiting in the landing folder: (path, feed, modified_at, body)."""
     return read_table(spark, table_path(data_dir, "landing_files"), schemas.LANDING_FILES)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A raw table read as a stream of arriving Parquet files.
+
+    The path is given as a one-character glob so that both a single file and
+    a folder of files named ``<name>.parquet`` can be followed.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")

@@ -76,3 +76,37 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
+
+
+def publish_pointer(spark: SparkSession, table_path: str, version: str) -> None:
+    """Commit ``version`` of a versioned table after its files are written.
+
+    Each version gets its own marker ``_COMMITTED-<version>``, created under a
+    temporary name and renamed into place. Readers take the greatest
+    committed version, so they see the old or the new version, never a mix,
+    and no marker is ever overwritten.
+    """
+    jvm = spark.sparkContext._jvm
+    marker, fs = _hadoop_path(spark, f"{table_path}/_COMMITTED-{version}")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_path}/_tmp-COMMITTED-{version}")
+    fs.create(tmp, False).close()
+    if not fs.rename(tmp, marker):
+        raise RuntimeError(f"could not commit {version} under {table_path}")
+
+
+def current_version(spark: SparkSession, table_path: str) -> str | None:
+    """The greatest committed version of a versioned table, or None."""
+    root, fs = _hadoop_path(spark, table_path)
+    if not fs.exists(root):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    committed = sorted(n.removeprefix("_COMMITTED-") for n in names if n.startswith("_COMMITTED-"))
+    return committed[-1] if committed else None
+
+
+def read_versioned(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The current version of a versioned table."""
+    version = current_version(spark, table_path)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {table_path}")
+    return spark.read.schema(schema).parquet(f"{table_path}/{version}")
