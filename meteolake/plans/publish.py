@@ -64,3 +64,9 @@ def raw_log_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_log(spark, raw.observation_polls(spark, data_dir), f"{root}/raw/observation_polls").select(
         "ingested_at", "dt", "hour", "payload"
     )
+
+
+# Reference SQL (DuckDB dialect): exports and compaction change no row.
+
+EXPORT_HOURLY_BY_DAY_SQL = delivery.FACT_OBSERVATION_HOURLY_SQL
+RAW_LOG_COMPACTION_SQL = "SELECT ingested_at, dt, hour, payload FROM observation_polls"

@@ -182,3 +182,24 @@ def streaming_poll_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("delivery", "ingest_hourly_counts").select(
         "window_start", "window_end", "polls", "entries", "null_readings"
     )
+
+
+# Reference SQL (DuckDB dialect): the streamed tables equal their batch
+# definitions over the whole raw observation log.
+
+STREAMING_CURATED_MERGE_SQL = observations.CURATED_OBSERVATIONS_SQL
+STREAMING_DAILY_ROLLUP_SQL = delivery.FACT_STATION_DAILY_SQL
+STREAMING_LATEST_CONDITIONS_SQL = f"""
+SELECT {", ".join(LATEST_COLUMNS)} FROM ({delivery.FACT_STATION_LATEST_SQL})
+"""
+STREAMING_POLL_COUNTS_SQL = """
+WITH w AS (SELECT date_trunc('hour', ingested_at) AS window_start, count(*) AS polls FROM observation_polls GROUP BY 1),
+e AS (
+  SELECT date_trunc('hour', p.ingested_at) AS window_start, count(*) AS entries,
+         count(*) FILTER (WHERE s.type = 'NULL') AS null_readings
+  FROM observation_polls p, json_each(p.payload) t, json_each(t.value) s GROUP BY 1
+)
+SELECT w.window_start, w.window_start + INTERVAL 1 HOUR AS window_end, w.polls,
+       coalesce(e.entries, 0) AS entries, coalesce(e.null_readings, 0) AS null_readings
+FROM w LEFT JOIN e USING (window_start)
+"""
