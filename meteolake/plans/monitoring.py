@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from meteolake import schemas
 from meteolake.functions.jsondoc import STRICT_JSON_FAILFAST, last_wins_entries
-from meteolake.functions.timecols import hours_between, minutes_between, month_start
+from meteolake.functions.timecols import from_hour_index, hour_index, hours_between, minutes_between, month_start
+from meteolake.operators.runs import consecutive_runs
 from meteolake.plans import delivery, observations
 from meteolake.sources import raw
 
@@ -32,6 +33,7 @@ PHYSICAL_RANGES = {
 KMH_PER_MS = 3.6
 WIND_TOLERANCE = 0.5
 STALE_AFTER_HOURS = 6
+REPORTING_GAP_MIN_HOURS = 3
 LATE_AFTER_HOURS = 48
 CORRECTIONS_CUTOFF_A = _dt.datetime(2025, 3, 1, 12, 0, 0)
 CORRECTIONS_CUTOFF_B = _dt.datetime(2025, 3, 3, 12, 0, 0)
@@ -176,6 +178,29 @@ def missing_hours(hourly: DataFrame) -> DataFrame:
     )
 
 
+def reporting_gaps(hourly: DataFrame, min_hours: int = REPORTING_GAP_MIN_HOURS) -> DataFrame:
+    """Runs of at least ``min_hours`` clock hours without any row, between a station's first and last row.
+
+    Covered hours are reduced to runs first (bucketed, see ``consecutive_runs``);
+    a gap lies between consecutive runs, so the ordered step sees one row per
+    run rather than one per reading.
+    """
+    covered = hourly.select("station_id", hour_index(F.col("ts_hour")).alias("h")).distinct()
+    runs = consecutive_runs(covered, keys=["station_id"], position="h")
+    by_station = Window.partitionBy("station_id").orderBy("run_start")
+    nxt = F.lead("run_start").over(by_station)
+    gaps = runs.select(
+        "station_id", (F.col("run_end") + 1).alias("first_missing"), (nxt - 1).alias("last_missing")
+    ).where(F.col("last_missing").isNotNull())
+    length = F.col("last_missing") - F.col("first_missing") + 1
+    return gaps.where(length >= min_hours).select(
+        "station_id",
+        from_hour_index(F.col("first_missing")).alias("gap_start"),
+        from_hour_index(F.col("last_missing")).alias("gap_end"),
+        length.alias("missing_hours"),
+    )
+
+
 def stale_stations(hourly: DataFrame, after_hours: int = STALE_AFTER_HOURS) -> DataFrame:
     """Stations whose latest reading is more than ``after_hours`` behind the network's latest."""
     last = hourly.groupBy("station_id").agg(F.max("ts_hour").alias("last_ts_hour"))
@@ -345,6 +370,10 @@ def missing_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_hours(delivery.hourly_from(spark, data_dir))
 
 
+def reporting_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting_gaps(delivery.hourly_from(spark, data_dir))
+
+
 def stale_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_stations(delivery.hourly_from(spark, data_dir))
 
@@ -450,6 +479,15 @@ SELECT d.station_id, d.dt, coalesce(p.hours_with_data, 0) AS hours_with_data,
 FROM days d LEFT JOIN per_day p USING (station_id, dt)
 """
 
+REPORTING_GAPS_SQL = f"""
+WITH {delivery.HOURLY_CTE},
+c AS (SELECT DISTINCT station_id, CAST(epoch(date_trunc('hour', ts_hour)) / 3600 AS BIGINT) AS h FROM hourly),
+n AS (SELECT station_id, h, lead(h) OVER (PARTITION BY station_id ORDER BY h) AS next_h FROM c)
+SELECT station_id, make_timestamp((h + 1) * 3600000000) AS gap_start, make_timestamp((next_h - 1) * 3600000000) AS gap_end,
+       next_h - h - 1 AS missing_hours
+FROM n WHERE next_h - h - 1 >= 3
+"""
+
 STALE_STATIONS_SQL = f"""
 WITH {delivery.HOURLY_CTE},
 last AS (SELECT station_id, max(ts_hour) AS last_ts_hour FROM hourly GROUP BY 1),

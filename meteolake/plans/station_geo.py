@@ -98,6 +98,36 @@ def station_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def station_network_changes(station_polls: DataFrame) -> DataFrame:
+    """Per snapshot day: stations listed, stations listed for the first time, and
+    stations listed on the previous snapshot day but not on this one."""
+    snapshot_days = stations.daily_station_snapshot(station_polls).select("dt")
+    seen = daily_appearances(station_polls).select("station_id", "dt")
+    by_day = Window.orderBy("dt")
+    following = snapshot_days.select(F.col("dt"), F.lead("dt").over(by_day).alias("next_dt"))
+    first_seen = seen.groupBy("station_id").agg(F.min("dt").alias("dt"))
+    listed = seen.groupBy("dt").agg(F.count(F.lit(1)).alias("stations"))
+    new = first_seen.groupBy("dt").agg(F.count(F.lit(1)).alias("new_stations"))
+    dropped = (
+        seen.join(following, "dt")
+        .where(F.col("next_dt").isNotNull())
+        .join(seen.select("station_id", F.col("dt").alias("next_dt")), ["station_id", "next_dt"], "left_anti")
+        .groupBy(F.col("next_dt").alias("dt"))
+        .agg(F.count(F.lit(1)).alias("dropped_stations"))
+    )
+    return (
+        snapshot_days.join(listed, "dt", "left")
+        .join(new, "dt", "left")
+        .join(dropped, "dt", "left")
+        .select(
+            "dt",
+            F.coalesce("stations", F.lit(0)).alias("stations"),
+            F.coalesce("new_stations", F.lit(0)).alias("new_stations"),
+            F.coalesce("dropped_stations", F.lit(0)).alias("dropped_stations"),
+        )
+    )
+
+
 def duplicate_station_features(station_polls: DataFrame) -> DataFrame:
     """Polls listing a station more than once, with the names given in array order."""
     distinct = station_polls.dropDuplicates(["ingested_at", "payload"])
@@ -178,6 +208,10 @@ def station_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_changes(station_history(raw.station_polls(spark, data_dir)))
 
 
+def station_network_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_network_changes(raw.station_polls(spark, data_dir))
+
+
 def duplicate_station_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_station_features(raw.station_polls(spark, data_dir))
 
@@ -249,6 +283,21 @@ SELECT station_id, dt, old_name, new_name, old_name IS DISTINCT FROM new_name AS
 FROM c WHERE prev_dt IS NOT NULL
 """
 
+STATION_NETWORK_CHANGES_SQL = f"""
+WITH {_APPEARANCES_CTE},
+days AS (SELECT dt, lead(dt) OVER (ORDER BY dt) AS next_dt FROM snapshot),
+listed AS (SELECT dt, count(*) AS n FROM appearances GROUP BY dt),
+firsts AS (SELECT dt, count(*) AS n FROM (SELECT station_id, min(dt) AS dt FROM appearances GROUP BY 1) GROUP BY dt),
+dropped AS (
+  SELECT d.next_dt AS dt, count(*) AS n FROM appearances a JOIN days d ON a.dt = d.dt
+  WHERE d.next_dt IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM appearances b WHERE b.station_id = a.station_id AND b.dt = d.next_dt)
+  GROUP BY 1
+)
+SELECT s.dt, coalesce(l.n, 0) AS stations, coalesce(f.n, 0) AS new_stations, coalesce(x.n, 0) AS dropped_stations
+FROM snapshot s LEFT JOIN listed l USING (dt) LEFT JOIN firsts f USING (dt) LEFT JOIN dropped x USING (dt)
+"""
+
 DUPLICATE_STATION_FEATURES_SQL = f"""
 WITH {stations.station_features_cte("(SELECT DISTINCT ingested_at, dt, payload FROM station_polls)")}
 SELECT ingested_at, dt, station_id, count(*) AS copies, list(station_name ORDER BY position) AS names

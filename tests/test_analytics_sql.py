@@ -30,6 +30,7 @@ CASES = [
     (monitoring.wind_speed_consistency_job, monitoring.WIND_SPEED_CONSISTENCY_SQL),
     (monitoring.missing_hours_job, monitoring.MISSING_HOURS_SQL),
     (monitoring.stale_stations_job, monitoring.STALE_STATIONS_SQL),
+    (monitoring.reporting_gaps_job, monitoring.REPORTING_GAPS_SQL),
     (monitoring.revision_counts_job, monitoring.REVISION_COUNTS_SQL),
     (monitoring.ingest_latency_job, monitoring.INGEST_LATENCY_SQL),
     (monitoring.late_correction_report_job, monitoring.LATE_CORRECTION_REPORT_SQL),

@@ -15,6 +15,7 @@ CASES = [
     (station_geo.station_history_job, station_geo.STATION_HISTORY_SQL),
     (station_geo.station_changes_job, station_geo.STATION_CHANGES_SQL),
     (station_geo.duplicate_station_features_job, station_geo.DUPLICATE_STATION_FEATURES_SQL),
+    (station_geo.station_network_changes_job, station_geo.STATION_NETWORK_CHANGES_SQL),
     (station_geo.nearest_neighbours_job, station_geo.NEAREST_NEIGHBOURS_SQL),
     (station_geo.neighbour_temperature_outliers_job, station_geo.NEIGHBOUR_TEMPERATURE_OUTLIERS_SQL),
 ]
