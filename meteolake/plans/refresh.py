@@ -119,8 +119,13 @@ def checked_refresh(warehouse: Warehouse, observation_polls: DataFrame, station_
 
 def derived_tables(observation_polls: DataFrame, station_polls: DataFrame) -> dict[str, DataFrame]:
     """Definitions of the derived tables over raw logs, without storing them."""
-    curated_obs = observations.curated_observations(observation_polls)
-    curated_st = stations.curated_stations(station_polls)
+    return derived_from_curated(
+        observations.curated_observations(observation_polls), stations.curated_stations(station_polls)
+    )
+
+
+def derived_from_curated(curated_obs: DataFrame, curated_st: DataFrame) -> dict[str, DataFrame]:
+    """Definitions of the derived tables over the two curated tables."""
     dim = stations.dim_station(curated_st)
     hourly = delivery.fact_observation_hourly(curated_obs)
     enriched = delivery.fact_observation_enriched(hourly, dim)
@@ -207,8 +212,14 @@ def checked_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = derived_tables(raw.observation_polls(spark, data_dir), raw.station_polls(spark, data_dir))
-    return quality_checks(spark, tables)
+    """The declared checks over the derived tables as defined on the raw logs.
+
+    The curated tables are materialised once in the shared checkpoint folder;
+    every later table and check reads them instead of re-parsing the logs.
+    """
+    curated_obs = observations.curated_observations(raw.observation_polls(spark, data_dir)).checkpoint(eager=True)
+    curated_st = stations.curated_stations(raw.station_polls(spark, data_dir)).checkpoint(eager=True)
+    return quality_checks(spark, derived_from_curated(curated_obs, curated_st))
 
 
 def hourly_ingest_and_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
