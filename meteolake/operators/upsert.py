@@ -1,7 +1,7 @@
 """Key-based merge into a date-partitioned Parquet table.
 
-Without a transactional table format, an upsert is expressed as: take the
-stored rows of the partitions the updates touch, union the updates, keep the
+Without a transactional table format, an upsert is expressed as: read only
+the stored partitions the updates touch (a partition filter on their dates), union the updates, keep the
 winner per key (``latest_per_key``), and replace just those partitions. The
 merged partitions are staged in the shared checkpoint folder first, because a
 job may not overwrite the files it is reading. Keeping the greatest version
@@ -13,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meteolake.config import scratch_folder
 from meteolake.operators.latest import latest_per_key
-from meteolake.sources.store import Warehouse
+from meteolake.sources.store import Warehouse, distinct_dates
 
 
 def merge_into_partitions(
@@ -32,9 +33,9 @@ def merge_into_partitions(
     spark = warehouse.spark
     columns = updates.columns
     if warehouse.exists(layer, name):
-        touched = updates.select(partition_col).distinct()
+        touched = distinct_dates(updates, partition_col)
         stored = warehouse.read(layer, name, updates.schema).select(*columns)
-        stored = stored.join(touched, partition_col, "left_semi")
+        stored = stored.where(F.col(partition_col).isin(touched))
         merged_input = stored.unionByName(updates)
     else:
         merged_input = updates

@@ -25,7 +25,7 @@ from meteolake.operators.quality import check_rows, observed_write, results_fram
 from meteolake.operators.upsert import merge_into_partitions
 from meteolake.plans import delivery, ingest, observations, stations
 from meteolake.sources import landing, raw
-from meteolake.sources.store import Warehouse
+from meteolake.sources.store import Warehouse, distinct_dates
 
 # The declared checks, per derived table, in build order.
 DECLARED_CHECKS: dict[str, dict[str, tuple[str, ...]]] = {
@@ -168,9 +168,9 @@ def refresh_daily_days(warehouse: Warehouse, history: DataFrame, new_polls: Data
     the whole raw history (a correction can arrive for any day) but keeps
     only entries of affected days before the deduplicating shuffle.
     """
-    days = affected_days(new_polls).checkpoint(eager=True)
+    days = distinct_dates(affected_days(new_polls))
     typed = observations.type_entries(observations.raw_entries(history)).where(~F.col("null_reading"))
-    typed = typed.withColumn("dt", F.to_date("observation_ts")).join(days, "dt", "left_semi").drop("dt")
+    typed = typed.where(F.to_date("observation_ts").isin(days))
     curated = observations.dedupe_entries(typed)
     daily = delivery.fact_station_daily(delivery.fact_observation_hourly(curated))
     warehouse.replace_partitions(daily.select(*schemas.DAILY_COLUMNS), "delivery", "fact_station_daily", ["dt"])

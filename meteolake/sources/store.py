@@ -110,3 +110,12 @@ def read_versioned(spark: SparkSession, table_path: str, schema: T.StructType) -
     if version is None:
         raise FileNotFoundError(f"no committed version under {table_path}")
     return spark.read.schema(schema).parquet(f"{table_path}/{version}")
+
+
+def distinct_dates(df: DataFrame, column: str = "dt") -> list:
+    """The distinct values of a date column, for pruning partitioned tables.
+
+    Only the dates a batch touches reach the driver: at most a few per
+    landing or merge, one value each.
+    """
+    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)

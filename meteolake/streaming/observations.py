@@ -26,12 +26,12 @@ from meteolake.operators.cleaning import null_sentinels
 from meteolake.operators.upsert import merge_into_partitions, replace_rows_by_key
 from meteolake.plans import delivery, observations
 from meteolake.sources import raw
-from meteolake.sources.store import Warehouse
+from meteolake.sources.store import Warehouse, distinct_dates
 
 LATEST_COLUMNS = ["station_id", "ts_hour", "ingested_at", *schemas.FACT_MEASURES]
 
 
-def merge_curated_batch(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
+def merge_curated_batch(warehouse: Warehouse, polls: DataFrame) -> list:
     """Upsert the readings of ``polls`` into the stored curated table; return the touched dates."""
     candidates = observations.curated_observations(polls).checkpoint(eager=True)
     merge_into_partitions(
@@ -43,12 +43,12 @@ def merge_curated_batch(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
         order=["ingested_at", *schemas.MEASURES],
         partition_col="dt",
     )
-    return candidates.select("dt").distinct()
+    return distinct_dates(candidates)
 
 
-def refresh_daily_for(warehouse: Warehouse, days: DataFrame) -> None:
+def refresh_daily_for(warehouse: Warehouse, days: list) -> None:
     """Recompute the stored daily table for ``days`` from the stored curated rows."""
-    curated = warehouse.read("curated", "curated_observations").join(days, "dt", "left_semi")
+    curated = warehouse.read("curated", "curated_observations").where(F.col("dt").isin(days))
     daily = delivery.fact_station_daily(delivery.fact_observation_hourly(curated.select(*schemas.CURATED_OBSERVATION_COLUMNS)))
     warehouse.replace_partitions(daily.select(*schemas.DAILY_COLUMNS), "delivery", "fact_station_daily", ["dt"])
 
