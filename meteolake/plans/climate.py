@@ -355,7 +355,7 @@ def grid_daily_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their
+# Equivalent SQL (DuckDB dialect) over the raw tables registered under their
 # names, built on the delivery statements; the tests compare each query with it.
 
 _ON_THE_HOUR = "date_trunc('hour', ts_hour) = ts_hour"

@@ -124,7 +124,7 @@ def fact_station_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_station_latest(enriched_from(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their
+# Equivalent SQL (DuckDB dialect) over the raw tables registered under their
 # names, built on the curated and station statements.
 
 _COMPASS_SQL = " ".join(f"WHEN {code} THEN '{label}'" for code, label in schemas.COMPASS_LABELS.items())

@@ -414,7 +414,7 @@ def approx_temperature_quantiles_job(spark: SparkSession, data_dir: str) -> Data
     return approx_temperature_quantiles(delivery.hourly_from(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their
+# Equivalent SQL (DuckDB dialect) over the raw tables registered under their
 # names; the tests compare each query with it.
 
 RAW_LOG_PROFILE_SQL = """

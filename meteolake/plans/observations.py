@@ -136,7 +136,7 @@ def curated_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_as_of(raw.observation_polls(spark, data_dir), DEFAULT_AS_OF_CUTOFF)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their
+# Equivalent SQL (DuckDB dialect) over the raw tables registered under their
 # names. It states the same results from the flat JSON functions, row by row,
 # and is used by the tests to check the DataFrame plans.
 

@@ -66,7 +66,7 @@ def raw_log_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect): exports and compaction change no row.
+# Equivalent SQL (DuckDB dialect): exports and compaction change no row.
 
 EXPORT_HOURLY_BY_DAY_SQL = delivery.FACT_OBSERVATION_HOURLY_SQL
 RAW_LOG_COMPACTION_SQL = "SELECT ingested_at, dt, hour, payload FROM observation_polls"

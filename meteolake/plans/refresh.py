@@ -253,7 +253,7 @@ def upsert_curated_observations_job(spark: SparkSession, data_dir: str) -> DataF
     return upsert_curated(warehouse, landed.select("ingested_at", "dt", "hour", "payload"))
 
 
-# Reference SQL (DuckDB dialect): the incremental jobs must equal a full
+# Equivalent SQL (DuckDB dialect): the incremental jobs must equal a full
 # rebuild over the raw history with the newly landed observation files.
 
 _HISTORY_SOURCE = f"""(

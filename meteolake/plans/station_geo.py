@@ -229,7 +229,7 @@ def neighbour_temperature_outliers_job(spark: SparkSession, data_dir: str) -> Da
     return neighbour_temperature_outliers(delivery.fact_observation_enriched(delivery.hourly_from(spark, data_dir), dim), dim)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their
+# Equivalent SQL (DuckDB dialect) over the raw tables registered under their
 # names. Distances compare every pair, which is fine for a test-sized network.
 
 _HAVERSINE = (

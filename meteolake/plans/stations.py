@@ -114,7 +114,7 @@ def dim_station_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim_station(curated_stations(raw.station_polls(spark, data_dir)))
 
 
-# Reference SQL (DuckDB dialect) over the raw station log registered as
+# Equivalent SQL (DuckDB dialect) over the raw station log registered as
 # ``station_polls``.
 
 STATION_SNAPSHOT_CTE = """

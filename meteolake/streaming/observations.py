@@ -184,7 +184,7 @@ def streaming_poll_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect): the streamed tables equal their batch
+# Equivalent SQL (DuckDB dialect): the streamed tables equal their batch
 # definitions over the whole raw observation log.
 
 STREAMING_CURATED_MERGE_SQL = observations.CURATED_OBSERVATIONS_SQL

@@ -1,4 +1,4 @@
-"""Climate and monitoring queries against their reference SQL."""
+"""Climate and monitoring queries against their equivalent SQL."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), duck_for(folder), sql)
 

@@ -1,4 +1,4 @@
-"""The seven derived tables and their building blocks against reference SQL."""
+"""The seven derived tables and their building blocks against equivalent SQL."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_sql(spark, job, sql, scale):
     from tests.conftest import data_dir
 
     folder = data_dir(scale)
