@@ -97,6 +97,7 @@ def poll_entry_counts(polls: DataFrame) -> DataFrame:
     Counting runs inside each row with higher-order functions over the parsed
     object, so no entry row is materialised.
     """
+    polls = raw.spread_documents(polls.select("ingested_at", "dt", "payload"))
     docs = polls.select("ingested_at", "dt", F.from_json("payload", READING_TEXT_TYPE, STRICT_JSON_FAILFAST).alias("doc"))
     times = docs.select("ingested_at", "dt", F.explode(last_wins_entries(F.col("doc"))).alias("t"))
     readings = last_wins_entries(F.col("t.value"))

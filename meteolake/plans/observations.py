@@ -38,6 +38,7 @@ def raw_entries(polls: DataFrame, *columns: str) -> DataFrame:
     last occurrence only. ``columns`` are poll columns to carry along.
     """
     carried = ["ingested_at", *[c for c in columns if c != "ingested_at"]]
+    polls = raw.spread_documents(polls.select(*carried, "payload"))
     docs = polls.select(*carried, F.from_json("payload", PAYLOAD_TYPE, STRICT_JSON_FAILFAST).alias("doc"))
     times = docs.select(*carried, F.explode(last_wins_entries(F.col("doc"))).alias("t"))
     return times.select(

@@ -46,3 +46,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_pe
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")
+
+
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Spread a batch of documents over all cores when its scan has fewer splits.
+
+    Parsing dominates the cost of a poll, and a scan has one task per file
+    split. A small input, such as a micro-batch or a table with a few large
+    row groups, would otherwise parse on a few cores. Large inputs already
+    have far more splits than cores and pass through without a shuffle.
+    """
+    if docs.isStreaming:
+        return docs
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() >= cores:
+        return docs
+    return docs.repartition(cores)
