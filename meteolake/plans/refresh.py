@@ -70,6 +70,8 @@ def _write_and_check(warehouse: Warehouse, name: str, df: DataFrame) -> tuple[Da
     partition_by = PARTITIONS.get(name, ())
 
     def write(observed: DataFrame) -> None:
+        if partition_by:
+            observed = observed.hint("rebalance", *partition_by)
         writer = observed.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -25,6 +25,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution split partitions holding a
+    large share of the rows and merge small ones, so each date is written as
+    a few files of the advisory size rather than one file per task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 class Warehouse:
     """Tables of the three layers under ``root``."""
 
@@ -56,7 +66,7 @@ class Warehouse:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write ``df`` as the full new content of a table and return it read back."""
-        writer = df.write.mode("overwrite")
+        writer = _rebalanced(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
@@ -65,14 +75,15 @@ class Warehouse:
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
         """Replace only the partitions present in ``df``; other partitions are kept."""
         (
-            df.write.mode("overwrite")
+            _rebalanced(df, partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(layer, name))
         )
 
     def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("append")
+        writer = _rebalanced(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
