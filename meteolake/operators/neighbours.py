@@ -78,7 +78,8 @@ def nearest(points: DataFrame, k: int, start_radius_km: float = 25.0) -> DataFra
     """
     whole_sphere = math.pi * EARTH_RADIUS_KM
     radius = start_radius_km
-    pending = points.select("id", "lat", "lon").checkpoint(eager=True)
+    points = points.select("id", "lat", "lon").checkpoint(eager=True)
+    pending = points
     found: DataFrame | None = None
     by_point = Window.partitionBy("id").orderBy(F.col("distance_km"), F.col("other_id"))
     while True:

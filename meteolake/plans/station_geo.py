@@ -158,7 +158,7 @@ def nearest_neighbours(dim: DataFrame, k: int = NEAREST_COUNT) -> DataFrame:
 
 def station_proximity_groups(dim: DataFrame, radius_km: float = PROXIMITY_KM) -> DataFrame:
     """Clusters of stations linked by chains of stations at most ``radius_km`` apart."""
-    points = positioned(dim)
+    points = positioned(dim).checkpoint(eager=True)
     edges = pairs_within(points, radius_km).select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
     groups = connected_components(points.select("id"), edges)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
