@@ -92,32 +92,41 @@ READING_TEXT_TYPE = "map<string,map<string,string>>"
 
 
 def poll_entry_counts(polls: DataFrame) -> DataFrame:
-    """Per poll row: time keys, entries, JSON-null readings and empty readings.
+    """Per poll row: ingest date and hour window, time keys, entries, JSON-null and empty readings.
 
     Counting runs inside each row with higher-order functions over the parsed
-    object, so no entry row is materialised.
+    object, so no entry row is materialised; a repeated key counts at its
+    last occurrence.
     """
     polls = raw.spread_documents(polls.select("ingested_at", "dt", "payload"))
-    docs = polls.select("ingested_at", "dt", F.from_json("payload", READING_TEXT_TYPE, STRICT_JSON_FAILFAST).alias("doc"))
-    times = docs.select("ingested_at", "dt", F.explode(last_wins_entries(F.col("doc"))).alias("t"))
-    readings = last_wins_entries(F.col("t.value"))
-    per_time = times.select(
+    doc = F.from_json("payload", READING_TEXT_TYPE, STRICT_JSON_FAILFAST)
+    parsed = polls.select("ingested_at", "dt", last_wins_entries(doc).alias("times"))
+
+    def total(select):
+        def add(acc, t):
+            readings = select(last_wins_entries(t["value"]))
+            return acc + F.coalesce(F.size(readings), F.lit(0)).cast("long")
+
+        return F.aggregate(F.col("times"), F.lit(0).cast("long"), add)
+
+    return parsed.select(
         "ingested_at",
         "dt",
-        F.coalesce(F.size(readings), F.lit(0)).alias("entries"),
-        F.coalesce(F.size(F.filter(readings, lambda e: e["value"].isNull())), F.lit(0)).alias("null_readings"),
-        F.coalesce(F.size(F.filter(readings, lambda e: e["value"] == "{}")), F.lit(0)).alias("empty_readings"),
+        F.date_trunc("hour", "ingested_at").alias("window_start"),
+        F.size("times").cast("long").alias("time_keys"),
+        total(lambda r: r).alias("entries"),
+        total(lambda r: F.filter(r, lambda e: e["value"].isNull())).alias("null_readings"),
+        total(lambda r: F.filter(r, lambda e: e["value"] == "{}")).alias("empty_readings"),
     )
-    return per_time
 
 
 def null_reading_rates(polls: DataFrame) -> DataFrame:
     """Per ingest date: entries, JSON-null readings, empty readings and time keys, repeats included."""
     return poll_entry_counts(polls).groupBy("dt").agg(
-        F.sum("entries").cast("long").alias("entries"),
-        F.sum("null_readings").cast("long").alias("null_readings"),
-        F.sum("empty_readings").cast("long").alias("empty_readings"),
-        F.count(F.lit(1)).alias("time_keys"),
+        F.sum("entries").alias("entries"),
+        F.sum("null_readings").alias("null_readings"),
+        F.sum("empty_readings").alias("empty_readings"),
+        F.sum("time_keys").alias("time_keys"),
     )
 
 

@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from meteolake import schemas
 from meteolake.config import scratch_folder
-from meteolake.functions.jsondoc import STRICT_JSON_FAILFAST, last_wins_entries
 from meteolake.operators.cleaning import null_sentinels
 from meteolake.operators.upsert import merge_into_partitions, replace_rows_by_key
-from meteolake.plans import delivery, observations
+from meteolake.plans import delivery, monitoring, observations
 from meteolake.sources import raw
 from meteolake.sources.store import Warehouse, distinct_dates
 
@@ -101,23 +100,7 @@ def start_latest_conditions(polls: DataFrame, warehouse: Warehouse, checkpoint:
 
 def poll_counts_per_row(polls: DataFrame) -> DataFrame:
     """Per poll row, without exploding it: ingest hour, entries and JSON-null readings."""
-    doc = F.from_json("payload", "map<string,map<string,string>>", STRICT_JSON_FAILFAST)
-    times = last_wins_entries(doc)
-
-    def per_time(count_nulls: bool):
-        def add(acc, t):
-            readings = last_wins_entries(t["value"])
-            if count_nulls:
-                readings = F.filter(readings, lambda e: e["value"].isNull())
-            return acc + F.coalesce(F.size(readings), F.lit(0)).cast("long")
-
-        return add
-
-    return polls.select(
-        F.date_trunc("hour", "ingested_at").alias("window_start"),
-        F.aggregate(times, F.lit(0).cast("long"), per_time(False)).alias("entries"),
-        F.aggregate(times, F.lit(0).cast("long"), per_time(True)).alias("null_readings"),
-    )
+    return monitoring.poll_entry_counts(polls).select("window_start", "entries", "null_readings")
 
 
 def poll_counts_state(polls: DataFrame) -> DataFrame:
