@@ -212,9 +212,13 @@ def reporting_gaps(hourly: DataFrame, min_hours: int = REPORTING_GAP_MIN_HOURS)
 
 
 def stale_stations(hourly: DataFrame, after_hours: int = STALE_AFTER_HOURS) -> DataFrame:
-    """Stations whose latest reading is more than ``after_hours`` behind the network's latest."""
+    """Stations whose latest reading is more than ``after_hours`` behind the network's latest.
+
+    The network's latest time is a scalar subquery over the per-station
+    maxima, evaluated once and used as a constant.
+    """
     last = hourly.groupBy("station_id").agg(F.max("ts_hour").alias("last_ts_hour"))
-    as_of = F.max("last_ts_hour").over(Window.partitionBy())
+    as_of = last.agg(F.max("last_ts_hour")).scalar()
     behind = hours_between(as_of, F.col("last_ts_hour"))
     return (
         last.select("station_id", "last_ts_hour", behind.alias("hours_behind"))
@@ -321,7 +325,7 @@ def heavy_hitter_stations(polls: DataFrame, share: float = HEAVY_HITTER_SHARE) -
     counts = entries.groupBy(F.col("station_key").cast("long").alias("station_id")).agg(
         F.count(F.lit(1)).alias("entries_est")
     )
-    total = F.sum("entries_est").over(Window.partitionBy())
+    total = counts.agg(F.sum("entries_est")).scalar()
     return (
         counts.withColumn("share_est", F.col("entries_est") / total)
         .where(F.col("share_est") >= share)
