@@ -1,7 +1,8 @@
 """Time expressions on TIMESTAMP_NTZ columns holding UTC wall-clock time.
 
-Arithmetic goes through ``timestamp_diff`` and ``timestamp_add``, which do
-not depend on the session time zone.
+Arithmetic goes through ``timestamp_diff`` and ``timestamp_add`` on
+TIMESTAMP_NTZ values and literals are cast from text, so no result depends
+on the session time zone.
 """
 
 from __future__ import annotations
@@ -17,8 +18,13 @@ OBSERVATION_KEY_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss]"
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A wall-clock literal, cast from text so that no time zone is applied."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _epoch() -> Column:
-    return F.lit(_EPOCH).cast("timestamp_ntz")
+    return ntz_literal(_EPOCH)
 
 
 def parse_observation_key(key: Column) -> Column:
@@ -43,7 +49,12 @@ def hours_between(later: Column, earlier: Column) -> Column:
 
 def hour_index(ts: Column) -> Column:
     """Whole clock hours since the epoch: equal for times within one clock hour."""
-    return F.timestamp_diff("HOUR", _epoch(), F.date_trunc("hour", ts))
+    return F.floor(epoch_micros(ts) / F.lit(3_600_000_000)).cast("long")
+
+
+def truncate_to_hour(ts: Column) -> Column:
+    """The clock hour containing ``ts``, still without a time zone."""
+    return from_hour_index(hour_index(ts))
 
 
 def from_hour_index(idx: Column) -> Column:

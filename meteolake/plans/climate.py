@@ -20,6 +20,7 @@ from meteolake.functions.timecols import (
     from_hour_index,
     hour_index,
     month_start,
+    truncate_to_hour,
 )
 from meteolake.operators.runs import consecutive_runs
 from meteolake.plans import delivery
@@ -192,7 +193,7 @@ def degree_days(daily: DataFrame, base: float = DEGREE_DAY_BASE) -> DataFrame:
 
 
 def on_the_hour(hourly: DataFrame) -> DataFrame:
-    return hourly.where(F.col("ts_hour") == F.date_trunc("hour", F.col("ts_hour")))
+    return hourly.where(F.col("ts_hour") == truncate_to_hour(F.col("ts_hour")))
 
 
 def precip_events(hourly: DataFrame) -> DataFrame:

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from meteolake import schemas
 from meteolake.functions.jsondoc import STRICT_JSON_FAILFAST, last_wins_entries
-from meteolake.functions.timecols import from_hour_index, hour_index, hours_between, minutes_between, month_start
+from meteolake.functions.timecols import (
+    from_hour_index,
+    hour_index,
+    hours_between,
+    minutes_between,
+    month_start,
+    ntz_literal,
+    truncate_to_hour,
+)
 from meteolake.operators.runs import consecutive_runs
 from meteolake.plans import delivery, observations
 from meteolake.sources import raw
@@ -112,7 +120,7 @@ def poll_entry_counts(polls: DataFrame) -> DataFrame:
     return parsed.select(
         "ingested_at",
         "dt",
-        F.date_trunc("hour", "ingested_at").alias("window_start"),
+        truncate_to_hour(F.col("ingested_at")).alias("window_start"),
         F.size("times").cast("long").alias("time_keys"),
         total(lambda r: r).alias("entries"),
         total(lambda r: F.filter(r, lambda e: e["value"].isNull())).alias("null_readings"),
@@ -279,8 +287,8 @@ def corrections_between(polls: DataFrame, cutoff_a: _dt.datetime, cutoff_b: _dt.
     ``cutoff_b``: the winner over all of them, and the winner over those
     landed up to ``cutoff_a``.
     """
-    a = F.lit(cutoff_a).cast("timestamp_ntz")
-    b = F.lit(cutoff_b).cast("timestamp_ntz")
+    a = ntz_literal(cutoff_a)
+    b = ntz_literal(cutoff_b)
     typed = observations.type_entries(observations.raw_entries(polls.where(F.col("ingested_at") <= b)))
     typed = typed.where(~F.col("null_reading"))
     version = F.struct(F.col("ingested_at").alias("ingested_at"), *[F.col(m) for m in schemas.MEASURES])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meteolake import schemas
 from meteolake.functions.jsondoc import STRICT_JSON_FAILFAST, last_wins_entries, typed_number
-from meteolake.functions.timecols import parse_observation_key
+from meteolake.functions.timecols import ntz_literal, parse_observation_key
 from meteolake.operators.latest import latest_per_key
 from meteolake.sources import raw
 
@@ -114,7 +114,7 @@ def curated_as_of(polls: DataFrame, cutoff: _dt.datetime, drop_null_readings: bo
 
     The cutoff filter is on a raw column, so it reaches the Parquet scan.
     """
-    kept = polls.where(F.col("ingested_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    kept = polls.where(F.col("ingested_at") <= ntz_literal(cutoff))
     return curated_observations(kept, drop_null_readings)
 
 
