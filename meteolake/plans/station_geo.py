@@ -157,10 +157,18 @@ def nearest_neighbours(dim: DataFrame, k: int = NEAREST_COUNT) -> DataFrame:
 
 
 def station_proximity_groups(dim: DataFrame, radius_km: float = PROXIMITY_KM) -> DataFrame:
-    """Clusters of stations linked by chains of stations at most ``radius_km`` apart."""
-    points = positioned(dim).checkpoint(eager=True)
-    edges = pairs_within(points, radius_km).select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
-    groups = connected_components(points.select("id"), edges)
+    """Clusters of stations linked by chains of stations at most ``radius_km`` apart.
+
+    Stations sharing an exact position are one site (named by their smallest
+    id), so many stations at one place add no pairs; links are searched
+    between sites and every station takes its site's group.
+    """
+    points = positioned(dim)
+    sites = points.groupBy("lat", "lon").agg(F.min("id").alias("id")).checkpoint(eager=True)
+    edges = pairs_within(sites, radius_km).select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
+    site_groups = connected_components(sites.select("id"), edges)
+    located = sites.join(site_groups, "id").select("lat", "lon", "component")
+    groups = points.join(located, ["lat", "lon"]).select("id", "component")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "component").select(
         F.col("id").alias("station_id"), F.col("component").cast("int").alias("group_id"), "group_size"
