@@ -80,11 +80,22 @@ def nearest(points: DataFrame, k: int, start_radius_km: float = 25.0) -> DataFra
     radius = start_radius_km
     points = points.select("id", "lat", "lon").checkpoint(eager=True)
     pending = points
+    # Stations at one exact position are equally far from everyone else and
+    # ties go to the smaller id, so only the k + 1 smallest ids of a position
+    # can be anyone's neighbour. Searching among those alone keeps the result
+    # exact and stops a crowded position from multiplying the pairs.
+    by_position = Window.partitionBy("lat", "lon").orderBy("id")
+    searchable = (
+        points.withColumn("_r", F.row_number().over(by_position))
+        .where(F.col("_r") <= k + 1)
+        .drop("_r")
+        .checkpoint(eager=True)
+    )
     found: DataFrame | None = None
     by_point = Window.partitionBy("id").orderBy(F.col("distance_km"), F.col("other_id"))
     while True:
         last_round = radius >= whole_sphere
-        pairs = pairs_within(points, min(radius, whole_sphere), probes=pending)
+        pairs = pairs_within(searchable, min(radius, whole_sphere), probes=pending)
         ranked = pairs.withColumn("rank", F.row_number().over(by_point)).where(F.col("rank") <= k)
         counts = ranked.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
         if last_round:

@@ -69,7 +69,8 @@ def test_proximity_groups_brute_force(spark):
 SYNTHETIC = (
     [(i, 38.0 + 0.001 * i, -9.0) for i in range(1, 8)]
     + [(100 + i, 40.0 + 0.072 * i, -8.0) for i in range(6)]
-    + [(200, 41.0, -7.0), (201, 41.0, -7.0), (202, 41.0, -7.0), (203, 41.0, -7.0)]
+    + [(200 + i, 41.0, -7.0) for i in range(6)]
+    + [(250, 41.0005, -7.0)]
     + [(300, -45.0, 170.0), (301, 10.0, 100.0)]
 )
 
