@@ -88,13 +88,34 @@ def last_wins_entries(parsed_map: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == n, entries).otherwise(deduped)
 
 
-def typed_number(text: Column, integer: bool = False) -> Column:
+def strict_cast(text: Column, to: str, what: str) -> Column:
+    """Cast text to ``to``; a non-NULL text that does not convert raises an error.
+
+    The check is explicit, so it holds whatever the session's ANSI setting.
+    """
+    value = text.try_cast(to)
+    return F.when(
+        text.isNotNull() & value.isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), text))
+    ).otherwise(value)
+
+
+INT_RANGE = (-(2**31), 2**31 - 1)
+
+
+def typed_number(text: Column, integer: bool = False, what: str = "number") -> Column:
     """A JSON scalar's text as a number.
 
     Numbers and numeric strings convert; NULL stays NULL; an object or array
-    value counts as absent. Any other string fails the cast under ANSI mode,
-    which is the intended error.
+    value counts as absent. Any other string, or an integer outside the
+    32-bit range, raises an error.
     """
     structured = F.substring(text, 1, 1).isin("{", "[")
-    value = F.when(structured, F.lit(None).cast("string")).otherwise(text).cast("double")
-    return value.cast("int") if integer else value
+    scalar = F.when(structured, F.lit(None).cast("string")).otherwise(text)
+    value = strict_cast(scalar, "double", what)
+    if not integer:
+        return value
+    lo, hi = INT_RANGE
+    in_range = F.when(
+        (value < lo) | (value > hi), F.raise_error(F.concat(F.lit(f"{what} out of range: "), scalar))
+    ).otherwise(value)
+    return in_range.cast("int")

@@ -28,8 +28,12 @@ def _epoch() -> Column:
 
 
 def parse_observation_key(key: Column) -> Column:
-    """Observation time from its document key; an unparseable key raises (ANSI)."""
-    return F.to_timestamp_ntz(key, F.lit(OBSERVATION_KEY_FORMAT))
+    """Observation time from its document key; a key that does not parse raises an error.
+
+    Under ANSI mode the parse itself fails; otherwise the explicit check does.
+    """
+    ts = F.to_timestamp_ntz(key, F.lit(OBSERVATION_KEY_FORMAT))
+    return F.when(key.isNotNull() & ts.isNull(), F.raise_error(F.concat(F.lit("invalid time key: "), key))).otherwise(ts)
 
 
 def epoch_micros(ts: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake import schemas
-from meteolake.functions.jsondoc import STRICT_JSON_FAILFAST, last_wins_entries, typed_number
+from meteolake.functions.jsondoc import STRICT_JSON_FAILFAST, last_wins_entries, strict_cast, typed_number
 from meteolake.functions.timecols import ntz_literal, parse_observation_key
 from meteolake.operators.latest import latest_per_key
 from meteolake.sources import raw
@@ -62,7 +62,7 @@ def type_entries(entries: DataFrame) -> DataFrame:
     ]
     return entries.select(
         "ingested_at",
-        F.col("station_key").cast("long").alias("station_id"),
+        strict_cast(F.col("station_key"), "long", "station id").alias("station_id"),
         ts.alias("observation_ts"),
         F.col("reading").isNull().alias("null_reading"),
         *measures,

@@ -38,7 +38,7 @@ def flatten_stations(polls: DataFrame) -> DataFrame:
         "ingested_at",
         "dt",
         F.col("position").cast("int").alias("position"),
-        typed_number(F.col("f.properties.idEstacao"), integer=True).alias("station_id"),
+        typed_number(F.col("f.properties.idEstacao"), integer=True, what="station id").alias("station_id"),
         F.col("f.properties.localEstacao").alias("station_name"),
         typed_number(F.get(coords, 0)).alias("longitude"),
         typed_number(F.get(coords, 1)).alias("latitude"),

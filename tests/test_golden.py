@@ -155,3 +155,23 @@ def test_object_values_and_repeated_keys(spark):
     df = spark.createDataFrame([(T(2024, 3, 6), dt.date(2024, 3, 6), "00", payload)], schemas.OBSERVATION_POLLS)
     rows = observations.flatten_observations(df).collect()
     assert [(r.station_id, r.temperatura, r.humidade) for r in rows] == [(1, 3.5, None)]
+
+
+def test_bad_values_fail_without_ansi_mode(spark):
+    # Made-up payloads whose values the feed must never send, checked with ANSI casts off.
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for payload in [
+            '{"2024-03-05T22:00": {"1": {"temperatura": "abc"}}}',
+            '{"not a time": {"1": {}}}',
+            '{"2024-03-05T22:00": {"x1": {}}}',
+        ]:
+            df = spark.createDataFrame([(T(2024, 3, 6), dt.date(2024, 3, 6), "00", payload)], schemas.OBSERVATION_POLLS)
+            with pytest.raises(Exception):
+                observations.curated_observations(df).collect()
+        big = '[{"properties": {"idEstacao": 3000000007}}]'
+        df = spark.createDataFrame([(T(2024, 3, 6), dt.date(2024, 3, 6), big)], schemas.STATION_POLLS)
+        with pytest.raises(Exception):
+            stations.flatten_stations(df).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
