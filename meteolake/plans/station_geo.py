@@ -346,3 +346,20 @@ m AS (
 )
 SELECT * FROM m WHERE neighbours >= 3 AND abs(temperatura - neighbour_median) > 8
 """
+
+STATION_PROXIMITY_GROUPS_SQL = f"""
+WITH RECURSIVE {stations.CURATED_STATIONS_CTE},
+pts AS (SELECT station_id AS id, latitude AS lat, longitude AS lon FROM dim_station
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+links AS (
+  SELECT a.id AS src, b.id AS dst FROM pts a JOIN pts b ON a.id <> b.id
+  WHERE {_HAVERSINE.format(lat1="a.lat", lon1="a.lon", lat2="b.lat", lon2="b.lon")} <= 10.0
+),
+reach(src, dst) AS (
+  SELECT id, id FROM pts
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src
+),
+g AS (SELECT src AS station_id, CAST(min(dst) AS INTEGER) AS group_id FROM reach GROUP BY src)
+SELECT station_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
+"""

@@ -18,6 +18,7 @@ CASES = [
     (station_geo.station_network_changes_job, station_geo.STATION_NETWORK_CHANGES_SQL),
     (station_geo.nearest_neighbours_job, station_geo.NEAREST_NEIGHBOURS_SQL),
     (station_geo.neighbour_temperature_outliers_job, station_geo.NEIGHBOUR_TEMPERATURE_OUTLIERS_SQL),
+    (station_geo.station_proximity_groups_job, station_geo.STATION_PROXIMITY_GROUPS_SQL),
 ]
 
 
