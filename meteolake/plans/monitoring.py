@@ -341,9 +341,14 @@ def heavy_hitter_stations(polls: DataFrame, share: float = HEAVY_HITTER_SHARE) -
     )
 
 
-def approx_distinct_stations_per_day(curated: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct reporting stations per observation date."""
-    return curated.groupBy("dt").agg(F.approx_count_distinct("station_id", rsd).cast("long").alias("stations_est"))
+def approx_distinct_stations_per_day(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of distinct reporting stations per observation date.
+
+    A station has a curated row on a date exactly when it has a non-null
+    entry then, so the sketch runs over the entries and skips the
+    deduplicating shuffle; each map task ships one small sketch per date.
+    """
+    return entries.groupBy("dt").agg(F.approx_count_distinct("station_id", rsd).cast("long").alias("stations_est"))
 
 
 def approx_temperature_quantiles(hourly: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -429,7 +434,7 @@ def heavy_hitter_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_stations_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_distinct_stations_per_day(observations.curated_observations(raw.observation_polls(spark, data_dir)))
+    return approx_distinct_stations_per_day(_entries(spark, data_dir))
 
 
 def approx_temperature_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
