@@ -185,7 +185,11 @@ def wind_speed_consistency(hourly: DataFrame) -> DataFrame:
 
 
 def missing_hours(hourly: DataFrame) -> DataFrame:
-    """Clock hours with data per station and day over the station's active period, empty days included."""
+    """Clock hours with data per station and day over the station's active period, empty days included.
+
+    Only the set of reported (station, time) keys matters, so the input may
+    hold repeated keys.
+    """
     per_day = hourly.groupBy("station_id", "dt").agg(F.count_distinct("hour").cast("int").alias("hours_with_data"))
     spans = per_day.groupBy("station_id").agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
     days = spans.select("station_id", F.explode(F.sequence("first_dt", "last_dt")).alias("dt"))
@@ -316,7 +320,7 @@ def unknown_stations(hourly: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def idle_stations(dim: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Dimension stations that never sent an observation."""
+    """Dimension stations that never sent an observation (``hourly`` may repeat keys)."""
     observed = hourly.select(F.col("station_id").alias("observed_id")).distinct()
     return dim.join(observed, dim["station_id"].cast("long") == observed["observed_id"], "left_anti").select(
         "station_id", "station_name", "valid_from_dt"
@@ -369,6 +373,18 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.flatten_observations(raw.observation_polls(spark, data_dir))
 
 
+def _reported_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(station_id, ts_hour, dt, hour) of every non-null entry, without deduplication.
+
+    The hourly fact has a row for a (station, time) exactly when such an entry
+    exists, so queries that depend only on which keys reported (not on the
+    winning values) read the entries and skip the deduplicating shuffle.
+    """
+    return _entries(spark, data_dir).select(
+        "station_id", F.col("observation_ts").alias("ts_hour"), "dt", F.col("hour_of_day").alias("hour")
+    )
+
+
 def raw_log_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_log_profile(raw.observation_polls(spark, data_dir))
 
@@ -394,15 +410,15 @@ def wind_speed_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return missing_hours(delivery.hourly_from(spark, data_dir))
+    return missing_hours(_reported_keys(spark, data_dir))
 
 
 def reporting_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting_gaps(delivery.hourly_from(spark, data_dir))
+    return reporting_gaps(_reported_keys(spark, data_dir))
 
 
 def stale_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stale_stations(delivery.hourly_from(spark, data_dir))
+    return stale_stations(_reported_keys(spark, data_dir))
 
 
 def revision_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,7 +442,7 @@ def unknown_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idle_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return idle_stations(delivery.dim_from(spark, data_dir), delivery.hourly_from(spark, data_dir))
+    return idle_stations(delivery.dim_from(spark, data_dir), _reported_keys(spark, data_dir))
 
 
 def heavy_hitter_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
