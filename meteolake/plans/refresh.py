@@ -14,6 +14,7 @@ readings into the stored curated table by (station, time).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,10 +95,15 @@ def checked_refresh(warehouse: Warehouse, observation_polls: DataFrame, station_
     def failed(rows: list[tuple]) -> bool:
         return any(not r[4] for r in rows)
 
-    curated_obs, rows_a = _write_and_check(
-        warehouse, "curated_observations", observations.curated_observations(observation_polls)
-    )
-    curated_st, rows_b = _write_and_check(warehouse, "curated_stations", stations.curated_stations(station_polls))
+    # The two curated tables do not depend on each other; their jobs run side
+    # by side and share the executors.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        obs_job = pool.submit(
+            _write_and_check, warehouse, "curated_observations", observations.curated_observations(observation_polls)
+        )
+        st_job = pool.submit(_write_and_check, warehouse, "curated_stations", stations.curated_stations(station_polls))
+        curated_obs, rows_a = obs_job.result()
+        curated_st, rows_b = st_job.result()
     results += rows_a + rows_b
     if failed(rows_a) or failed(rows_b):
         return RefreshResult(results_frame(spark, results), False)
