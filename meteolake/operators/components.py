@@ -1,11 +1,13 @@
 """Connected components of an undirected graph, as iterated DataFrame joins.
 
-Every vertex starts labelled with its own id. Each round, a vertex takes the
-smallest label among itself and its neighbours, and then the label of its
-label (pointer jumping), which shortens long chains quickly. Rounds repeat
-until no label changes; the label is then the smallest id of the component.
-Each round's labels are checkpointed to the shared checkpoint folder, which
-bounds the plan and lets a lost executor be recovered from that round.
+Every vertex starts labelled with its own id. In each round a vertex takes the
+smallest label among itself and its neighbours and passes it on to the vertex
+its old label names; then every vertex takes the label of its label. Labels
+therefore travel along chains in strides that double, and the number of rounds
+grows with the logarithm of a chain's length. Rounds repeat until no label
+falls any more; the label is then the smallest id of the component. Each
+round's labels are checkpointed to the shared checkpoint folder, which bounds
+the plan and lets a lost executor be recovered from that round.
 """
 
 from __future__ import annotations
@@ -14,27 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) for every vertex; ``edges`` holds (src, dst) pairs in either direction."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), F.col("label").alias("offer")
+    both = both.distinct().checkpoint()
+    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
+    # No label ever rises, so an unchanged sum means unchanged labels.
+    total = F.sum(F.col("label").cast("decimal(38,0)"))
+    before, after = None, labels.agg(total).first()[0]
+    while before != after:
+        offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(F.col("src").alias("id")).agg(F.min("label").alias("offer"))
+        relaxed = labels.join(offered, "id", "left").select(
+            "id", F.col("label").alias("old"), F.least("label", "offer").alias("label")
         )
-        relaxed = (
-            labels.join(offered.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left")
-            .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"))
+        passed_on = relaxed.select("id", "label").unionByName(relaxed.select(F.col("old").alias("id"), "label"))
+        hooked = passed_on.groupBy("id").agg(F.min("label").alias("label"))
+        labels = (
+            hooked.alias("v")
+            .join(hooked.alias("p"), F.col("v.label") == F.col("p.id"))
+            .select(F.col("v.id").alias("id"), F.col("p.label").alias("label"))
+            .checkpoint()
         )
-        jumped = (
-            relaxed.alias("v")
-            .join(relaxed.alias("p"), F.col("v.label") == F.col("p.id"), "left")
-            .select(F.col("v.id").alias("id"), F.least(F.col("v.label"), F.coalesce(F.col("p.label"), F.col("v.label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
-            return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        before, after = after, labels.agg(total).first()[0]
+    return labels.select("id", F.col("label").alias("component"))
