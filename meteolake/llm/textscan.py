@@ -32,10 +32,13 @@ def crc_remainder(column: str, modulus: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, most_rows: int = 1 << 14
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches with a ``text`` column into (rows, bytes, offsets) of about ``limit`` bytes.
 
-    A null text has no bytes. A document longer than the limit forms a slice of its own.
+    A null text has no bytes. A document longer than the limit forms a slice of
+    its own; no slice has more than ``most_rows`` documents.
     """
     for batch in batches:
         column = batch.column("text").cast(pa.large_string()).fill_null("")
@@ -46,10 +49,24 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
         first = 0
         while first < len(column):
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+            last = min(last, first + most_rows)
             yield batch.slice(first, last - first), data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
             first = last
 
 
+def letter_table() -> np.ndarray:
+    """Lower-case code point of every letter of the basic plane; 0 for all else."""
+    table = np.zeros(1 << 16, np.uint16)
+    for code in range(1 << 16):
+        if (char := chr(code)).isalpha():
+            low = char.lower()
+            table[code] = ord(low) if len(low) == 1 else code
+    return table
+
+
+LETTERS = letter_table()
+
+
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash multiplier and of its inverse, modulo 2**64."""
@@ -106,7 +123,3 @@ def scan_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
     key = (sums[end] - sums[start]) * inverse[start]
     return Words(text, start, end, np.searchsorted(offsets, start, "right") - 1, key ^ (key >> np.uint64(29)))
-
-
-def as_batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
