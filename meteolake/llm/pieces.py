@@ -295,20 +295,23 @@ def _model(serialised: bytes) -> PieceModel:
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, ids, starts, ends): pieces of every text and their original byte spans.
+    """(doc_id, ids, starts, ends, lossless): pieces of every text and their original byte spans.
 
-    A null or empty text has no pieces. Other columns are ignored.
+    lossless says whether the pieces decode to the same text. A null or empty
+    text has no pieces. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _ in text_slices(batches):
-            coded = _model(shared.value).encode(rows.column("text").fill_null("").to_pylist())
+            texts, model = rows.column("text").fill_null("").to_pylist(), _model(shared.value)
+            coded = model.encode(texts)
+            same = [t.encode() == d for t, d in zip(texts, model.decode(coded.ids, coded.edges), strict=True)]
             edges = pa.array(coded.edges, pa.int32())
             lists = [pa.ListArray.from_arrays(edges, pa.array(x.astype(np.int32))) for x in (coded.ids, coded.start, coded.end)]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), *lists], ["doc_id", "ids", "starts", "ends"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), *lists, pa.array(same, pa.bool_())], ["doc_id", "ids", "starts", "ends", "lossless"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>, ends array<int>, lossless boolean")
 
 
 def round_trips(docs: DataFrame, model: bytes) -> DataFrame:

@@ -199,16 +199,14 @@ def fit_scores(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def score_toxicity(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """(doc_id, score, n_terms) for every document; a score of 0.5 or more is toxic.
+def fit_toxicity(sample: DataFrame):
+    """A function from texts to (scores, term counts), learned from (text, label) rows.
 
-    ``sample`` has (text, label). Null and empty texts have no terms and get
-    the lowest score; without labels of both classes no term is known, and all
-    texts get that score. Other columns are ignored.
+    Without labels of both classes no term is known, and all texts get the
+    lowest score.
     """
     sample = sample.where("label is not null").select(F.col("label").cast("int").alias("label"), F.coalesce("text", F.lit("")).alias("text")).checkpoint()
-    spark = docs.sparkSession
-    automaton = spark.sparkContext.broadcast(TermAutomaton(learn_lexicon(sample)))
+    automaton = sample.sparkSession.sparkContext.broadcast(TermAutomaton(learn_lexicon(sample)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _ in text_slices(batches):
@@ -218,15 +216,39 @@ def score_toxicity(docs: DataFrame, sample: DataFrame) -> DataFrame:
     measured = sample.mapInArrow(measure, "label int, a long, b long, c long, d long").toPandas().to_numpy(np.float64)
     weights = fit_scores(measured[:, 1:], measured[:, 0])
 
+    def score(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        counts = count_terms(automaton.value, text.fill_null("").to_pylist())
+        return 1 / (1 + np.exp(-(np.log2(counts + 1) @ weights[:4] + weights[4]))), counts.sum(axis=1)
+
+    return score
+
+
+def score_toxicity(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """(doc_id, score, n_terms) for every document; a score of 0.5 or more is toxic.
+
+    ``sample`` has (text, label). Null and empty texts have no terms and get
+    the lowest score. Other columns are ignored.
+    """
+    judge = fit_toxicity(sample)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _ in text_slices(batches):
-            counts = count_terms(automaton.value, rows.column("text").fill_null("").to_pylist())
-            scores = 1 / (1 + np.exp(-(np.log2(counts + 1) @ weights[:4] + weights[4])))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(scores), pa.array(counts.sum(axis=1))], ["doc_id", "score", "n_terms"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), *map(pa.array, judge(rows.column("text")))], ["doc_id", "score", "n_terms"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, n_terms long")
 
 
+def drop_toxic(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that score below 0.5."""
+    judge = fit_toxicity(sample)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _, _ in text_slices(batches):
+            yield rows.filter(pa.array(judge(rows.column("text"))[0] < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Toxicity of every document, learned from labels outside the held-out fifth."""
     held_out = crc_remainder("doc_id", 5) == 0
