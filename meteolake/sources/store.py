@@ -105,14 +105,18 @@ def publish_pointer(spark: SparkSession, table_path: str, version: str) -> None:
         raise RuntimeError(f"could not commit {version} under {table_path}")
 
 
-def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """The greatest committed version of a versioned table, or None."""
+def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
+    """All committed versions of a versioned table, in ascending order."""
     root, fs = _hadoop_path(spark, table_path)
     if not fs.exists(root):
-        return None
+        return []
     names = [status.getPath().getName() for status in fs.listStatus(root)]
-    committed = sorted(n.removeprefix("_COMMITTED-") for n in names if n.startswith("_COMMITTED-"))
-    return committed[-1] if committed else None
+    return sorted(n.removeprefix("_COMMITTED-") for n in names if n.startswith("_COMMITTED-"))
+
+
+def current_version(spark: SparkSession, table_path: str) -> str | None:
+    """The greatest committed version of a versioned table, or None."""
+    return max(committed_versions(spark, table_path), default=None)
 
 
 def read_versioned(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
