@@ -27,7 +27,7 @@ from meteolake.llm.textscan import documents, text_slices
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 LONG_WORD = 48
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
