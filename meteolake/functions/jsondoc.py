@@ -99,23 +99,28 @@ def strict_cast(text: Column, to: str, what: str) -> Column:
     ).otherwise(value)
 
 
+# A number as JSON writes it, white space around it allowed.
+JSON_NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 INT_RANGE = (-(2**31), 2**31 - 1)
 
 
-def typed_number(text: Column, integer: bool = False, what: str = "number") -> Column:
+def typed_number(text: Column, integer: bool = False, what: str = "number", required: bool = False) -> Column:
     """A JSON scalar's text as a number.
 
-    Numbers and numeric strings convert; NULL stays NULL; an object or array
-    value counts as absent. Any other string, or an integer outside the
-    32-bit range, raises an error.
+    Numbers and strings that spell a JSON number convert; NULL stays NULL; an
+    object or array value counts as absent unless ``required``. Any other
+    string, and for integers a fraction or a value outside the 32-bit range,
+    raises an error.
     """
-    structured = F.substring(text, 1, 1).isin("{", "[")
-    scalar = F.when(structured, F.lit(None).cast("string")).otherwise(text)
-    value = strict_cast(scalar, "double", what)
+    first = F.substring(text, 1, 1)
+    structured = first.isin("{", "[") & F.coalesce(is_single_strict_value(text), F.lit(False))
+    scalar = text if required else F.when(first.isin("{", "["), F.when(~structured, text)).otherwise(text)
+    spelled = F.when(scalar.rlike(JSON_NUMBER), scalar.try_cast("double"))
+    value = F.when(scalar.isNotNull() & spelled.isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), scalar))).otherwise(spelled)
     if not integer:
         return value
     lo, hi = INT_RANGE
     in_range = F.when(
-        (value < lo) | (value > hi), F.raise_error(F.concat(F.lit(f"{what} out of range: "), scalar))
+        (value < lo) | (value > hi) | (value != F.floor(value)), F.raise_error(F.concat(F.lit(f"{what} out of range: "), scalar))
     ).otherwise(value)
     return in_range.cast("int")

@@ -2,10 +2,10 @@
 
 Without a transactional table format, an upsert is expressed as: read only
 the stored partitions the updates touch (a partition filter on their dates), union the updates, keep the
-winner per key (``latest_per_key``), and replace just those partitions. The
-merged partitions are staged in the shared checkpoint folder first, because a
-job may not overwrite the files it is reading. Keeping the greatest version
-is idempotent, so a replayed or resumed merge gives the same table.
+winner per key (``latest_per_key``), and commit just those partitions as a new
+version of the table. Keeping the greatest version is idempotent, so a replayed
+or resumed merge gives the same table, and a merge that stops midway changes
+nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.config import scratch_folder
 from meteolake.operators.latest import latest_per_key
 from meteolake.sources.store import Warehouse, distinct_dates
 
@@ -30,7 +29,7 @@ def merge_into_partitions(
     partition_col: str,
 ) -> None:
     """Upsert ``updates`` into the table, rewriting only the partitions they touch."""
-    spark = warehouse.spark
+    updates = updates.checkpoint()  # read for its dates and for the merge
     columns = updates.columns
     if warehouse.exists(layer, name):
         touched = distinct_dates(updates, partition_col)
@@ -41,10 +40,7 @@ def merge_into_partitions(
         merged_input = updates
     carry = [c for c in columns if c not in keys]
     merged = latest_per_key(merged_input, keys=keys, order=order, carry=carry).select(*columns)
-    staging = scratch_folder(spark, f"merge-{name}")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(updates.schema).parquet(staging).select(*columns)
-    warehouse.replace_partitions(staged, layer, name, [partition_col])
+    warehouse.replace_partitions(merged, layer, name, [partition_col])
 
 
 def replace_rows_by_key(
@@ -57,15 +53,12 @@ def replace_rows_by_key(
     """Replace the stored rows whose key occurs in ``updates`` by the update rows.
 
     For small tables such as per-station or per-hour states: the whole table is
-    rewritten through a staging folder.
+    rewritten as a new version.
     """
-    spark = warehouse.spark
     columns = updates.columns
     if warehouse.exists(layer, name):
         stored = warehouse.read(layer, name, updates.schema).select(*columns)
         merged = stored.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
     else:
         merged = updates
-    staging = scratch_folder(spark, f"replace-{name}")
-    merged.write.mode("overwrite").parquet(staging)
-    warehouse.replace(spark.read.schema(updates.schema).parquet(staging).select(*columns), layer, name)
+    warehouse.replace(merged, layer, name)

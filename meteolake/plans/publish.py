@@ -6,6 +6,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteolake import schemas
 from meteolake.config import scratch_folder
@@ -22,6 +23,7 @@ def export_by_day(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     """Write ``df`` as one folder per ``dt``, replacing only the dates it holds; return it read back."""
     (
         df.select(*columns)
+        .hint("rebalance", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
@@ -33,15 +35,15 @@ def export_by_day(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
 def compact_log(spark: SparkSession, log: DataFrame, table_path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Rewrite a raw log into a new version grouped by ingest date, then switch readers to it.
 
-    Rows are range-partitioned on (dt, ingested_at), so each task writes the
-    files of a contiguous stretch of dates and a date holding many rows is
-    spread over several tasks. The number of ranges follows the input's
+    Rows are range-partitioned on (dt, ingested_at) and a hash of the payload,
+    so each task writes the files of a contiguous stretch of dates, and a bulk
+    load under one stamp is spread over several tasks. The number of ranges follows the input's
     split count, which the file sizes determine. No row is dropped or merged.
     """
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     ranges = max(1, log.rdd.getNumPartitions())
     (
-        log.repartitionByRange(ranges, "dt", "ingested_at")
+        log.repartitionByRange(ranges, "dt", "ingested_at", F.xxhash64("payload"))
         .sortWithinPartitions("dt", "ingested_at")
         .write.mode("error")
         .option("maxRecordsPerFile", max_rows_per_file)

@@ -70,18 +70,18 @@ def _write_and_check(warehouse: Warehouse, name: str, df: DataFrame) -> tuple[Da
     layer = LAYER_OF[name]
     partition_by = PARTITIONS.get(name, ())
 
-    def write(observed: DataFrame) -> None:
-        writer = observed.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(warehouse.path(layer, name))
-
     # The rebalance exchange goes below the observation, so NULLs are counted
     # in the writing tasks, whose metrics Spark merges once per partition even
     # when earlier stages are recomputed after a lost executor.
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    null_counts = observed_write(df, checks["not_null"], write)
+    null_counts: dict = {}
+
+    def write(rows: DataFrame, target: str) -> None:
+        partitioned = lambda observed: observed.write.partitionBy(*partition_by) if partition_by else observed.write
+        null_counts.update(observed_write(rows, checks["not_null"], lambda observed: partitioned(observed).parquet(target)))
+
+    warehouse.write_version(df, layer, name, write=write)
     stored = warehouse.read(layer, name, df.schema).select(*df.columns)
     rows = check_rows(name, stored, checks["not_null"], checks["unique"], null_counts=null_counts)
     return stored, rows

@@ -131,9 +131,9 @@ def station_network_changes(station_polls: DataFrame) -> DataFrame:
 def duplicate_station_features(station_polls: DataFrame) -> DataFrame:
     """Polls listing a station more than once, with the names given in array order."""
     distinct = station_polls.dropDuplicates(["ingested_at", "payload"])
-    features = stations.flatten_stations(distinct)
+    features = stations.flatten_stations(distinct, F.sha2("payload", 256).alias("_poll"))
     return (
-        features.groupBy("ingested_at", "dt", "station_id")
+        features.groupBy("ingested_at", "dt", "_poll", "station_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.sort_array(F.collect_list(F.struct("position", "station_name"))).alias("_named"),

@@ -8,7 +8,7 @@ by its newest appearance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake import schemas
@@ -22,7 +22,7 @@ FEATURES_TYPE = (
 )
 
 
-def flatten_stations(polls: DataFrame) -> DataFrame:
+def flatten_stations(polls: DataFrame, *carried: Column) -> DataFrame:
     """One typed row per feature that carries a station id, with its array position.
 
     The id accepts a number or a numeric string and fails on anything else
@@ -31,14 +31,14 @@ def flatten_stations(polls: DataFrame) -> DataFrame:
     features = polls.select(
         "ingested_at",
         "dt",
+        *carried,
         F.posexplode(F.from_json("payload", FEATURES_TYPE, STRICT_JSON_FAILFAST)).alias("position", "f"),
     )
     coords = F.col("f.geometry.coordinates")
     return features.where(F.col("f.properties.idEstacao").isNotNull()).select(
-        "ingested_at",
-        "dt",
+        *[c for c in features.columns if c not in ("position", "f")],
         F.col("position").cast("int").alias("position"),
-        typed_number(F.col("f.properties.idEstacao"), integer=True, what="station id").alias("station_id"),
+        typed_number(F.col("f.properties.idEstacao"), integer=True, what="station id", required=True).alias("station_id"),
         F.col("f.properties.localEstacao").alias("station_name"),
         typed_number(F.get(coords, 0)).alias("longitude"),
         typed_number(F.get(coords, 1)).alias("latitude"),

@@ -49,16 +49,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_pe
 
 
 def spread_documents(docs: DataFrame) -> DataFrame:
-    """Spread a batch of documents over all cores when its scan has fewer splits.
+    """Deal documents to ``spark.meteolake.parsePartitions`` tasks before parsing.
 
     Parsing dominates the cost of a poll, and a scan has one task per file
-    split. A small input, such as a micro-batch or a table with a few large
-    row groups, would otherwise parse on a few cores. Large inputs already
-    have far more splits than cores and pass through without a shuffle.
+    split. Set this for inputs of a few large row groups; without it, documents
+    are parsed where they are read.
     """
-    if docs.isStreaming:
-        return docs
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= cores:
-        return docs
-    return docs.repartition(cores)
+    partitions = docs.sparkSession.conf.get("spark.meteolake.parsePartitions", None)
+    return docs.repartition(int(partitions)) if partitions and not docs.isStreaming else docs

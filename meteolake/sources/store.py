@@ -1,13 +1,17 @@
 """Layered Parquet tables: raw, curated and delivery folders under one root.
 
-A table is a folder of Parquet files at ``<root>/<layer>/<name>``. Derived
-tables are replaced in full; partitioned tables can have single partitions
-replaced (dynamic partition overwrite) so that incremental jobs rewrite only
-the days they touch.
+A table is a folder at ``<root>/<layer>/<name>``. Raw logs are appended to.
+Derived tables are replaced in full or by partition, and every replacement is
+a version of its own that takes effect only when its marker is renamed into
+place: a write that stops midway leaves the table as it was, and readers never
+see a mix. A version that replaces partitions holds just those; the others
+are read from the versions before it. Superseded versions stay on disk, so
+running readers are safe; delete them by age.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +54,45 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
-        return path_exists(self.spark, self.path(layer, name))
+        path = self.path(layer, name)
+        if layer == "raw":
+            return path_exists(self.spark, path)
+        return current_version(self.spark, path) is not None
+
+    def _current_folders(self, layer: str, name: str) -> list[str]:
+        """The folders that make up the table now: of each partition, its newest version."""
+        path, current = self.path(layer, name), {}
+        for version in committed_versions(self.spark, path):
+            if version.endswith("-all"):
+                current = {}
+            folder = f"{path}/_version={version}"
+            hpath, fs = _hadoop_path(self.spark, folder)
+            names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+            current |= {n: f"{folder}/{n}" for n in names if "=" in n} or {"": folder}
+        if len(current) > 1:
+            current.pop("", None)  # an empty version of a partitioned table
+        return list(current.values())
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(layer, name))
+        path = self.path(layer, name)
+        folders = self._current_folders(layer, name)
+        return reader.option("basePath", path).parquet(*folders).drop("_version") if folders else reader.parquet(path)
+
+    def write_version(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), whole: bool = True, write=None) -> None:
+        """Write ``df`` as a new version and commit it; ``write(df, path)`` may do the writing."""
+        path = self.path(layer, name)
+        number = int((current_version(self.spark, path) or "0").split("-")[0]) + 1
+        version = f"{number:010d}-{uuid.uuid4().hex[:8]}-{'all' if whole else 'part'}"
+        target = f"{path}/_version={version}"
+        if write is None:
+            writer = _rebalanced(df, partition_by).write
+            (writer.partitionBy(*partition_by) if partition_by else writer).parquet(target)
+        else:
+            write(df, target)
+        publish_pointer(self.spark, path, version)
 
     def replace(
         self,
@@ -66,21 +102,12 @@ class Warehouse:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write ``df`` as the full new content of a table and return it read back."""
-        writer = _rebalanced(df, partition_by).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        self.write_version(df, layer, name, partition_by)
         return self.read(layer, name, df.schema).select(*df.columns)
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
         """Replace only the partitions present in ``df``; other partitions are kept."""
-        (
-            _rebalanced(df, partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(layer, name))
-        )
+        self.write_version(df, layer, name, partition_by, whole=False)
 
     def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
         writer = _rebalanced(df, partition_by).write.mode("append")

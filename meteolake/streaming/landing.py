@@ -4,7 +4,7 @@ Arriving files are read as a stream and each micro-batch goes through the
 same validation and idempotent append as batch landing. Progress is kept in
 the stream's checkpoint; a replayed batch after a restart appends nothing
 twice, because landing skips files already in the raw logs. When a batch
-lands observations, the optional ``on_new_observations`` callback starts a
+holds valid observations, also if they landed before a stop, the optional ``on_new_observations`` callback starts a
 refresh of the derived tables.
 """
 
@@ -67,7 +67,8 @@ def stream_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def refresh(wh: Warehouse) -> None:
         history = observation_history(polls, landing.read_raw_log(wh, "observations"))
-        checked_refresh(wh, history, station_polls)
+        if not checked_refresh(wh, history, station_polls).passed:
+            raise RuntimeError("a declared check failed; later tables were not rebuilt")
 
     files = raw.stream_table(spark, data_dir, "landing_files", schemas.LANDING_FILES)
     query = start_landing_stream(files, warehouse, f"{root}/checkpoint", on_new_observations=refresh)
