@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from meteolake.plans import climate, monitoring
+from meteolake.plans import climate, monitoring, reliability
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
@@ -38,6 +38,9 @@ CASES = [
     (monitoring.unknown_stations_job, monitoring.UNKNOWN_STATIONS_SQL),
     (monitoring.idle_stations_job, monitoring.IDLE_STATIONS_SQL),
     (monitoring.heavy_hitter_stations_job, monitoring.HEAVY_HITTER_STATIONS_SQL),
+    (reliability.station_uptime_job, reliability.STATION_UPTIME_SQL),
+    (reliability.correction_magnitude_job, reliability.CORRECTION_MAGNITUDE_SQL),
+    (reliability.feed_freshness_job, reliability.FEED_FRESHNESS_SQL),
 ]
 
 
