@@ -140,7 +140,7 @@ def test_most_lines_with_one_changed_word_are_found(spark):
     dropped = {r.doc_id for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.lines_dropped}
     found = sum(1000 <= i < 2000 for i in dropped)
     print("found", found, "of", len(near))
-    assert found >= 0.5 * len(near) and len(dropped) == found
+    assert found >= 0.85 * len(near) and len(dropped) == found
 
 
 def test_token_rollup(spark, tmp_path):
