@@ -18,6 +18,8 @@ from meteolake.plans.observations import (
     CURATED_OBSERVATIONS_CTE,
     OBSERVATION_ENTRIES_CTE,
     curated_observations,
+    flatten_observations,
+    with_time_parts,
 )
 from meteolake.plans.stations import CURATED_STATIONS_CTE, curated_stations, dim_station
 from meteolake.sources import raw
@@ -89,6 +91,16 @@ def fact_station_latest(enriched: DataFrame) -> DataFrame:
     return latest.select(*schemas.ENRICHED_COLUMNS, F.lit(1).cast("long").alias("rn"))
 
 
+def newest_hourly(entries: DataFrame) -> DataFrame:
+    """The hourly fact's newest row per station, taken straight from the entries.
+
+    The newest reading of a station is also the winning version of its time, so
+    the history need not be deduplicated first.
+    """
+    order = ["observation_ts", "ingested_at", *schemas.MEASURES]
+    return fact_observation_hourly(with_time_parts(latest_per_key(entries, keys=["station_id"], order=order, carry=order)))
+
+
 # Jobs over a data folder holding the raw logs.
 
 
@@ -121,7 +133,8 @@ def fact_station_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_station_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_station_latest(enriched_from(spark, data_dir))
+    newest = newest_hourly(flatten_observations(raw.observation_polls(spark, data_dir)))
+    return fact_observation_enriched(newest, dim_from(spark, data_dir)).withColumn("rn", F.lit(1).cast("long"))
 
 
 # Equivalent SQL (DuckDB dialect) over the raw tables registered under their

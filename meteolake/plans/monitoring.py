@@ -239,14 +239,18 @@ def stale_stations(hourly: DataFrame, after_hours: int = STALE_AFTER_HOURS) -> D
 
 
 def revision_counts(entries: DataFrame) -> DataFrame:
-    """Station-times that received more than one distinct reading."""
-    version = F.struct(*schemas.MEASURES)
+    """Station-times that received more than one distinct reading.
+
+    A key has few stamps and versions, so both are gathered as sets in one pass.
+    """
+    # Adding zero makes -0.0 and 0.0 one value.
+    version = F.struct(*[(F.col(m) if m in schemas.INT_MEASURES else F.col(m) + F.lit(0.0)).alias(m) for m in schemas.MEASURES])
     return (
         entries.groupBy("station_id", "observation_ts")
         .agg(
             F.count(F.lit(1)).alias("entries"),
-            F.count_distinct("ingested_at").alias("polls"),
-            F.count_distinct(version).alias("distinct_versions"),
+            F.size(F.collect_set("ingested_at")).cast("long").alias("polls"),
+            F.size(F.collect_set(version)).cast("long").alias("distinct_versions"),
         )
         .where(F.col("distinct_versions") > 1)
     )

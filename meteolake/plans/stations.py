@@ -12,34 +12,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake import schemas
-from meteolake.functions.jsondoc import STRICT_JSON_FAILFAST, typed_number
+from meteolake.functions.jsondoc import STRICT_JSON, STRICT_JSON_FAILFAST, typed_number
 from meteolake.operators.latest import latest_per_key
 from meteolake.sources import raw
 
-FEATURES_TYPE = (
-    "array<struct<properties:struct<idEstacao:string,localEstacao:string>,"
-    "geometry:struct<coordinates:array<string>>>>"
-)
+FEATURES_TYPE = "array<struct<properties:string,geometry:string>>"
+PROPERTIES_TYPE = "idEstacao string, localEstacao string"
+GEOMETRY_TYPE = "coordinates array<string>"
 
 
 def flatten_stations(polls: DataFrame, *carried: Column) -> DataFrame:
     """One typed row per feature that carries a station id, with its array position.
 
     The id accepts a number or a numeric string and fails on anything else
-    or on a value outside the 32-bit range (ANSI casts).
+    or on a value outside the 32-bit range (ANSI casts). A geometry that is not
+    an object with coordinates gives a NULL position.
     """
     features = polls.select(
         "ingested_at",
         "dt",
         *carried,
         F.posexplode(F.from_json("payload", FEATURES_TYPE, STRICT_JSON_FAILFAST)).alias("position", "f"),
+    ).select(
+        "*",
+        F.from_json("f.properties", PROPERTIES_TYPE, STRICT_JSON).alias("properties"),
+        F.from_json("f.geometry", GEOMETRY_TYPE, STRICT_JSON).alias("geometry"),
     )
-    coords = F.col("f.geometry.coordinates")
-    return features.where(F.col("f.properties.idEstacao").isNotNull()).select(
-        *[c for c in features.columns if c not in ("position", "f")],
+    coords = F.col("geometry.coordinates")
+    return features.where(F.col("properties.idEstacao").isNotNull()).select(
+        *[c for c in features.columns if c not in ("position", "f", "properties", "geometry")],
         F.col("position").cast("int").alias("position"),
-        typed_number(F.col("f.properties.idEstacao"), integer=True, what="station id", required=True).alias("station_id"),
-        F.col("f.properties.localEstacao").alias("station_name"),
+        typed_number(F.col("properties.idEstacao"), integer=True, what="station id", required=True).alias("station_id"),
+        F.col("properties.localEstacao").alias("station_name"),
         typed_number(F.get(coords, 0)).alias("longitude"),
         typed_number(F.get(coords, 1)).alias("latitude"),
     )

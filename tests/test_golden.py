@@ -175,3 +175,11 @@ def test_bad_values_fail_without_ansi_mode(spark):
             stations.flatten_stations(df).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_geometry_that_is_no_object_gives_no_position(spark):
+    stamp = dt.datetime(2025, 3, 1, 2)
+    payload = '[{"properties": {"idEstacao": 101, "localEstacao": "Alto"}, "geometry": "POINT(-8 40)"}]'
+    polls = spark.createDataFrame([(stamp, stamp.date(), payload)], schemas.STATION_POLLS)
+    (row,) = stations.flatten_stations(polls).collect()
+    assert (row.station_id, row.station_name, row.longitude, row.latitude) == (101, "Alto", None, None)
