@@ -158,14 +158,18 @@ def sentinel_rates(curated: DataFrame) -> DataFrame:
     )
 
 
+def out_of_range(measure: str) -> Column:
+    """Whether a measure lies outside its physical range; NULL for a missing value."""
+    low, high = PHYSICAL_RANGES[measure]
+    return (F.col(measure) < low) | (F.col(measure) > high)
+
+
 def physical_range_checks(hourly: DataFrame) -> DataFrame:
     """One row per (station, time, measure) whose non-NULL value lies outside its range."""
     flagged = F.array(
         *[
-            F.when(
-                (F.col(m) < lo) | (F.col(m) > hi), F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-            )
-            for m, (lo, hi) in PHYSICAL_RANGES.items()
+            F.when(out_of_range(m), F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")))
+            for m in PHYSICAL_RANGES
         ]
     )
     return (
@@ -174,13 +178,20 @@ def physical_range_checks(hourly: DataFrame) -> DataFrame:
     )
 
 
+def wind_speed_difference() -> Column:
+    return F.col("intensidade_vento_km") - F.lit(KMH_PER_MS) * F.col("intensidade_vento")
+
+
+def wind_speeds_disagree() -> Column:
+    """Whether the two wind speeds differ by more than the tolerance; NULL if one is missing."""
+    return F.abs(wind_speed_difference()) > WIND_TOLERANCE
+
+
 def wind_speed_consistency(hourly: DataFrame) -> DataFrame:
     """Hourly readings whose km/h speed differs from 3.6 times the other by more than 0.5."""
-    diff = F.col("intensidade_vento_km") - F.lit(KMH_PER_MS) * F.col("intensidade_vento")
     return (
-        hourly.where(F.col("intensidade_vento").isNotNull() & F.col("intensidade_vento_km").isNotNull())
-        .select("station_id", "ts_hour", "intensidade_vento", "intensidade_vento_km", diff.alias("diff"))
-        .where(F.abs("diff") > WIND_TOLERANCE)
+        hourly.where(wind_speeds_disagree())
+        .select("station_id", "ts_hour", "intensidade_vento", "intensidade_vento_km", wind_speed_difference().alias("diff"))
     )
 
 
