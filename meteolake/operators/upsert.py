@@ -27,12 +27,12 @@ def merge_into_partitions(
     keys: Sequence[str],
     order: Sequence[str],
     partition_col: str,
-) -> None:
-    """Upsert ``updates`` into the table, rewriting only the partitions they touch."""
+) -> list:
+    """Upsert ``updates`` into the table, rewriting only the partitions they touch, whose values it returns."""
     updates = updates.checkpoint()  # read for its dates and for the merge
     columns = updates.columns
+    touched = distinct_dates(updates, partition_col)
     if warehouse.exists(layer, name):
-        touched = distinct_dates(updates, partition_col)
         stored = warehouse.read(layer, name, updates.schema).select(*columns)
         stored = stored.where(F.col(partition_col).isin(touched))
         merged_input = stored.unionByName(updates)
@@ -41,6 +41,7 @@ def merge_into_partitions(
     carry = [c for c in columns if c not in keys]
     merged = latest_per_key(merged_input, keys=keys, order=order, carry=carry).select(*columns)
     warehouse.replace_partitions(merged, layer, name, [partition_col])
+    return touched
 
 
 def replace_rows_by_key(

@@ -7,9 +7,9 @@ later table, which keeps its previous contents. The two curated tables are
 independent and both must pass before the delivery tables start.
 
 The incremental jobs keep results equal to a full rebuild while rewriting
-only what changed: ``refresh_daily_days`` recomputes the daily table for the
-observation dates touched by new polls, and ``upsert_curated`` merges new
-readings into the stored curated table by (station, time).
+only what changed: ``upsert_curated`` merges new readings into the stored
+curated table by (station, time), and ``refresh_daily_days`` then recomputes
+the daily table for the observation dates they touch.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from meteolake.operators.quality import check_rows, observed_write, results_fram
 from meteolake.operators.upsert import merge_into_partitions
 from meteolake.plans import delivery, ingest, observations, stations
 from meteolake.sources import landing, raw
-from meteolake.sources.store import Warehouse, distinct_dates
+from meteolake.sources.store import Warehouse
 
 # The declared checks, per derived table, in build order.
 DECLARED_CHECKS: dict[str, dict[str, tuple[str, ...]]] = {
@@ -166,46 +166,46 @@ def observation_history(observation_polls: DataFrame, landed: DataFrame) -> Data
     return observation_polls.select(*cols).unionByName(landed.select(*cols))
 
 
-def affected_days(new_polls: DataFrame) -> DataFrame:
-    """Observation dates of every entry in the new polls, late corrections included."""
-    entries = observations.raw_entries(new_polls.select("ingested_at", "payload"))
-    return entries.select(F.to_date(observations.parse_observation_key(F.col("time_key"))).alias("dt")).distinct()
-
-
-def refresh_daily_days(warehouse: Warehouse, history: DataFrame, new_polls: DataFrame) -> DataFrame:
-    """Recompute the stored daily table for the days the new polls touch.
-
-    Days not touched keep their stored partitions. The recomputation reads
-    the whole raw history (a correction can arrive for any day) but keeps
-    only entries of affected days before the deduplicating shuffle.
-    """
-    days = distinct_dates(affected_days(new_polls))
-    typed = observations.type_entries(observations.raw_entries(history)).where(~F.col("null_reading"))
-    typed = typed.where(F.to_date("observation_ts").isin(days))
-    curated = observations.dedupe_entries(typed)
-    daily = delivery.fact_station_daily(delivery.fact_observation_hourly(curated))
-    warehouse.replace_partitions(daily.select(*schemas.DAILY_COLUMNS), "delivery", "fact_station_daily", ["dt"])
-    return warehouse.read("delivery", "fact_station_daily").select(*schemas.DAILY_COLUMNS)
-
-
-def upsert_curated(warehouse: Warehouse, new_polls: DataFrame) -> DataFrame:
-    """Merge the readings of new polls into the stored curated table by (station, time).
+def merge_curated(warehouse: Warehouse, new_polls: DataFrame) -> list:
+    """Merge the readings of new polls into the stored curated table; return the observation dates they fall on.
 
     A stored row is replaced only by a version that wins under the curated
-    rules; new keys are inserted; nothing is deleted. Only the observation
-    dates the new readings fall on are rewritten. Merging the same polls again
-    leaves the table unchanged.
+    rules; new keys are inserted; nothing is deleted. Only the dates the new
+    readings fall on are rewritten. Merging the same polls again leaves the
+    table unchanged and returns the same dates.
     """
-    candidates = observations.curated_observations(new_polls)
-    merge_into_partitions(
+    return merge_into_partitions(
         warehouse,
         "curated",
         "curated_observations",
-        candidates,
+        observations.curated_observations(new_polls),
         keys=["station_id", "observation_ts"],
         order=["ingested_at", *schemas.MEASURES],
         partition_col="dt",
     )
+
+
+def refresh_daily_for(warehouse: Warehouse, days: list) -> None:
+    """Recompute the stored daily table for ``days`` from the stored curated rows."""
+    curated = warehouse.read("curated", "curated_observations").where(F.col("dt").isin(days))
+    daily = delivery.fact_station_daily(delivery.fact_observation_hourly(curated.select(*schemas.CURATED_OBSERVATION_COLUMNS)))
+    warehouse.replace_partitions(daily.select(*schemas.DAILY_COLUMNS), "delivery", "fact_station_daily", ["dt"])
+
+
+def refresh_daily_days(warehouse: Warehouse, new_polls: DataFrame) -> DataFrame:
+    """Bring the stored curated and daily tables up to date with new polls; return the daily table.
+
+    Only the new polls are parsed. The days they touch, late corrections
+    included, are recomputed from the stored curated rows; other days keep
+    their stored partitions.
+    """
+    refresh_daily_for(warehouse, merge_curated(warehouse, new_polls))
+    return warehouse.read("delivery", "fact_station_daily").select(*schemas.DAILY_COLUMNS)
+
+
+def upsert_curated(warehouse: Warehouse, new_polls: DataFrame) -> DataFrame:
+    """Merge the readings of new polls into the stored curated table and return it."""
+    merge_curated(warehouse, new_polls)
     return warehouse.read("curated", "curated_observations").select(*schemas.CURATED_OBSERVATION_COLUMNS)
 
 
@@ -245,14 +245,14 @@ def hourly_ingest_and_refresh_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def incremental_daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily table from the raw log, land new files, refresh affected days."""
+    """Store the curated and daily tables from the raw log, land new files, refresh affected days."""
     warehouse = _fresh_warehouse(spark, "incremental-daily")
     polls = raw.observation_polls(spark, data_dir)
-    daily = delivery.fact_station_daily(delivery.fact_observation_hourly(observations.curated_observations(polls)))
+    curated = warehouse.replace(observations.curated_observations(polls), "curated", "curated_observations", partition_by=["dt"])
+    daily = delivery.fact_station_daily(delivery.fact_observation_hourly(curated))
     warehouse.replace(daily.select(*schemas.DAILY_COLUMNS), "delivery", "fact_station_daily", partition_by=["dt"])
     landed = landing.land_files(warehouse, raw.landing_files(spark, data_dir), "observations")
-    new_polls = landed.select("ingested_at", "dt", "hour", "payload")
-    return refresh_daily_days(warehouse, observation_history(polls, landed), new_polls)
+    return refresh_daily_days(warehouse, landed.select("ingested_at", "dt", "hour", "payload"))
 
 
 def upsert_curated_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,43 +22,22 @@ from pyspark.sql import functions as F
 from meteolake import schemas
 from meteolake.config import scratch_folder
 from meteolake.operators.cleaning import null_sentinels
-from meteolake.operators.upsert import merge_into_partitions, replace_rows_by_key
+from meteolake.operators.upsert import replace_rows_by_key
 from meteolake.plans import delivery, monitoring, observations
+from meteolake.plans.refresh import merge_curated, refresh_daily_for
 from meteolake.sources import raw
-from meteolake.sources.store import Warehouse, distinct_dates
+from meteolake.sources.store import Warehouse
 
 LATEST_COLUMNS = ["station_id", "ts_hour", "ingested_at", *schemas.FACT_MEASURES]
 
 
-def merge_curated_batch(warehouse: Warehouse, polls: DataFrame) -> list:
-    """Upsert the readings of ``polls`` into the stored curated table; return the touched dates."""
-    candidates = observations.curated_observations(polls).checkpoint(eager=True)
-    merge_into_partitions(
-        warehouse,
-        "curated",
-        "curated_observations",
-        candidates,
-        keys=["station_id", "observation_ts"],
-        order=["ingested_at", *schemas.MEASURES],
-        partition_col="dt",
-    )
-    return distinct_dates(candidates)
-
-
-def refresh_daily_for(warehouse: Warehouse, days: list) -> None:
-    """Recompute the stored daily table for ``days`` from the stored curated rows."""
-    curated = warehouse.read("curated", "curated_observations").where(F.col("dt").isin(days))
-    daily = delivery.fact_station_daily(delivery.fact_observation_hourly(curated.select(*schemas.CURATED_OBSERVATION_COLUMNS)))
-    warehouse.replace_partitions(daily.select(*schemas.DAILY_COLUMNS), "delivery", "fact_station_daily", ["dt"])
-
-
 def _run(query) -> None:
     query.awaitTermination()
 
 
 def start_curated_merge(polls: DataFrame, warehouse: Warehouse, checkpoint: str, with_daily: bool = False):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = merge_curated_batch(warehouse, batch)
+        days = merge_curated(warehouse, batch)
         if with_daily:
             refresh_daily_for(warehouse, days)
 
