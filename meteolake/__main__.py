@@ -7,6 +7,12 @@
 * ``refresh DATA_DIR WAREHOUSE`` rebuilds and checks the seven derived tables
   into WAREHOUSE, printing the check report; the exit code is 1 when a check
   fails.
+* ``land FOLDER WAREHOUSE`` lands the files of ``FOLDER/observations`` and
+  ``FOLDER/stations`` into the raw logs of WAREHOUSE and counts what became of
+  them.
+* ``check WAREHOUSE`` runs the declared checks on the stored tables and lists
+  the days on which they disagree; the exit code is 1 when a check fails or a
+  day is inconsistent.
 """
 
 from __future__ import annotations
@@ -19,14 +25,17 @@ from meteolake.config import build_session
 from meteolake.plans import (
     climate,
     delivery,
+    fire_danger,
     ingest,
     learning,
     monitoring,
     observations,
     publish,
     refresh,
+    reliability,
     station_geo,
     stations,
+    stored,
 )
 from meteolake.sources import raw
 from meteolake.sources.store import Warehouse
@@ -44,6 +53,9 @@ MODULES = [
     station_geo,
     publish,
     learning,
+    reliability,
+    stored,
+    fire_danger,
     stream_landing,
     stream_observations,
 ]
@@ -70,6 +82,11 @@ def main(argv: list[str] | None = None) -> int:
     rebuild = commands.add_parser("refresh", help="rebuild and check the derived tables")
     rebuild.add_argument("data_dir")
     rebuild.add_argument("warehouse")
+    land = commands.add_parser("land", help="land the files of a folder into the raw logs")
+    land.add_argument("folder")
+    land.add_argument("warehouse")
+    check = commands.add_parser("check", help="check the stored tables")
+    check.add_argument("warehouse")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -79,6 +96,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         available_queries()[args.name](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
         return 0
+    if args.command == "land":
+        ingest.land_folder(Warehouse(spark, args.warehouse), args.folder).groupBy("feed", "landed", "reason").count().show()
+        return 0
+    if args.command == "check":
+        warehouse = Warehouse(spark, args.warehouse)
+        checks = refresh.stored_quality_checks(warehouse)
+        checks.show(truncate=False)
+        differing = stored.warehouse_reconciliation(warehouse).where("not consistent").checkpoint()
+        differing.orderBy("dt").show()
+        return 0 if checks.where("not passed").isEmpty() and differing.isEmpty() else 1
     result = refresh.checked_refresh(
         Warehouse(spark, args.warehouse), raw.observation_polls(spark, args.data_dir), raw.station_polls(spark, args.data_dir)
     )

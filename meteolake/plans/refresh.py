@@ -160,6 +160,11 @@ def quality_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
     return results_frame(spark, rows)
 
 
+def stored_quality_checks(warehouse: Warehouse) -> DataFrame:
+    """The declared checks against the derived tables as stored."""
+    return quality_checks(warehouse.spark, {name: warehouse.read(LAYER_OF[name], name) for name in DECLARED_CHECKS})
+
+
 def observation_history(observation_polls: DataFrame, landed: DataFrame) -> DataFrame:
     """The raw observation history: stored polls plus rows landed since."""
     cols = ["ingested_at", "dt", "hour", "payload"]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from meteolake.__main__ import available_queries, main
 from meteolake.config import scratch_folder
-from meteolake.plans import delivery
+from meteolake.plans import delivery, ingest
+from meteolake.sources import landing
+from meteolake.sources.store import Warehouse
 from tests.conftest import data_dir, rows_of_spark
 
 
@@ -12,7 +16,7 @@ def test_lists_every_query(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "fact_station_daily" in listed and "stream_landing" in listed
-    assert len(listed) == len(available_queries()) == 70
+    assert len(listed) == len(available_queries()) == 75
 
 
 def test_run_and_refresh(spark):
@@ -20,4 +24,30 @@ def test_run_and_refresh(spark):
     out = scratch_folder(spark, "test-cli")
     assert main(["run", "fact_station_daily", folder, out]) == 0
     assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(delivery.daily_from(spark, folder))
-    assert main(["refresh", folder, scratch_folder(spark, "test-cli-warehouse")]) == 0
+    warehouse = scratch_folder(spark, "test-cli-warehouse")
+    assert main(["refresh", folder, warehouse]) == 0
+    assert main(["check", warehouse]) == 0
+    stored = Warehouse(spark, warehouse)
+    daily = stored.read("delivery", "fact_station_daily")
+    stored.replace(daily.where(F.col("dt") != daily.agg(F.min("dt")).first()[0]), "delivery", "fact_station_daily", ["dt"])
+    assert main(["check", warehouse]) == 1  # a day is missing from the daily table
+
+
+def test_lands_a_folder_once(spark, tmp_path):
+    # Made-up documents: one good and one broken file of each feed.
+    files = {"observations/a.json": '{"2025-03-01T10:00": {}}', "observations/b.json": "{", "stations/c.json": "[{}, {}]", "stations/d.json": "{}"}
+    for name, body in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(body)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for _ in range(2):
+        report = {r.path[-6:]: (r.landed, r.reason, r.chars, r.stations) for r in ingest.land_folder(warehouse, str(tmp_path / "in")).collect()}
+        assert report == {
+            "a.json": (True, None, 24, None),
+            "b.json": (False, "malformed", 1, None),
+            "c.json": (True, None, 8, 2),
+            "d.json": (False, "wrong_kind", 2, None),
+        }
+        assert [landing.read_raw_log(warehouse, feed).count() for feed in landing.FEEDS] == [1, 1]
+        assert landing.read_quarantine(warehouse).count() == 2
+    assert main(["land", str(tmp_path / "in"), str(tmp_path / "other")]) == 0
