@@ -125,11 +125,19 @@ def test_lines(spark, odd):
     docs = [(1, f"{line}\nshort\nfirst text stands alone here today"), (2, "short\nshort"), (3, line.upper()), (4, None), (5, ""), (6, f"{line}\n{line}")]
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, lines string")
     found = {r.doc_id: (r.text, r.lines_dropped, r.lines) for r in line_dedup.drop_repeated_lines(frame).collect()}
-    assert found == {1: (docs[0][1], 0, "x"), 2: ("short\nshort", 0, "x"), 3: ("", 1, "x"), 4: (None, 0, "x"), 5: ("", 0, "x"), 6: ("", 2, "x")}
+    assert found == {1: (docs[0][1], 0, "x"), 2: ("", 2, "x"), 3: ("", 1, "x"), 4: (None, 0, "x"), 5: ("", 0, "x"), 6: ("", 2, "x")}
     assert line_dedup.drop_repeated_lines(odd).count() == len(ODD)
     assert line_dedup.drop_repeated_lines(frame.limit(0)).collect() == []
 
 
+def test_equal_lines_of_any_length_and_script_are_found(spark):
+    # Made-up lines: few words, and scripts without spaces.
+    lines = ["all rights reserved.", "ok", "今天天气很好我们去公园散步吧", "วันนี้อากาศดีมาก"]
+    rows = [(i, "\n \n".join(lines)) for i in range(3)]
+    found = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: (rows[0][1], 0), 1: (" \n \n ", 4), 2: (" \n \n ", 4)}
+
+
 def test_most_lines_with_one_changed_word_are_found(spark):
     """The search by SimHash blocks is not complete; lines with half of their words changed never count as near."""
     word = lambda i, j: f"w{zlib.crc32(f'{i} {j}'.encode())}"
