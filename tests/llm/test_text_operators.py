@@ -138,8 +138,8 @@ def test_equal_lines_of_any_length_and_script_are_found(spark):
     assert found == {0: (rows[0][1], 0), 1: (" \n \n ", 4), 2: (" \n \n ", 4)}
 
 
-def test_most_lines_with_one_changed_word_are_found(spark):
-    """The search by SimHash blocks is not complete; lines with half of their words changed never count as near."""
+def test_lines_with_one_changed_word_are_found(spark):
+    """Lines with half of their words changed never count as near."""
     word = lambda i, j: f"w{zlib.crc32(f'{i} {j}'.encode())}"
     lines = [[word(i, j) for j in range(60)] for i in range(300)]
     near = [" ".join([*x[:30], "changed", *x[31:]]) for x in lines]
@@ -147,8 +147,27 @@ def test_most_lines_with_one_changed_word_are_found(spark):
     rows = [(1000 * k + i, t) for k, part in enumerate(([" ".join(x) for x in lines], near, far)) for i, t in enumerate(part)]
     dropped = {r.doc_id for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.lines_dropped}
     found = sum(1000 <= i < 2000 for i in dropped)
-    print("found", found, "of", len(near))
-    assert found >= 0.85 * len(near) and len(dropped) == found
+    assert found == len(near) and len(dropped) == found
+
+
+def test_all_lines_with_up_to_a_fifth_of_their_words_edited_are_found(spark):
+    """Made-up lines that share a common opening, so that every line meets many others."""
+    word = lambda *x: f"w{zlib.crc32(repr(x).encode())}"
+    rows, near = [], set()
+    for size in (5, 6, 7, 10, 14, 25, 60):
+        for i in range(60):
+            line = ["posted", "under", "general"][: size // 5] + [word(size, i, j) for j in range(size - min(3, size // 5))]
+            edited, edits = list(line), size // 5
+            for k in range(edits):
+                at = (2 + 5 * k + i) % size
+                edited[at] = word("new", size, i, k)
+            if i % 3 == 0:
+                edited = line[edits:]
+            doc_id = size * 1000 + i
+            rows += [(doc_id, " ".join(line)), (doc_id + 100_000, " ".join(edited))]
+            near.add(doc_id + 100_000)
+    found = {r.doc_id for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.lines_dropped}
+    assert found == near
 
 
 def test_token_rollup(spark, tmp_path):
