@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake import schemas
-from meteolake.functions.jsondoc import STRICT_JSON_FAILFAST, last_wins_entries
+from meteolake.functions.jsondoc import last_wins_entries
 from meteolake.functions.timecols import (
     from_hour_index,
     hour_index,
@@ -95,10 +95,6 @@ def duplicate_polls(observation_polls: DataFrame, station_polls: DataFrame) -> D
     return repeated(observation_polls, "observations").unionByName(repeated(station_polls, "stations"))
 
 
-# Readings parsed as raw JSON text: NULL for a JSON null, '{}' for an empty object.
-READING_TEXT_TYPE = "map<string,map<string,string>>"
-
-
 def poll_entry_counts(polls: DataFrame) -> DataFrame:
     """Per poll row: ingest date and hour window, time keys, entries, JSON-null and empty readings.
 
@@ -107,7 +103,7 @@ def poll_entry_counts(polls: DataFrame) -> DataFrame:
     last occurrence.
     """
     polls = raw.spread_documents(polls.select("ingested_at", "dt", "payload"))
-    doc = F.from_json("payload", READING_TEXT_TYPE, STRICT_JSON_FAILFAST)
+    doc = observations.reading_texts(F.col("payload"))
     parsed = polls.select("ingested_at", "dt", last_wins_entries(doc).alias("times"))
 
     def total(select):

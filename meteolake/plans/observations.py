@@ -7,18 +7,19 @@ polls; the newest landed version wins as a whole.
 The payload is parsed once, straight into typed maps whose readings are
 structs of strings; two ``explode`` generators turn it into entries, and the
 strings are cast to numbers afterwards so that quoted numbers are accepted
-and non-numeric text fails loudly.
+and non-numeric text fails loudly. Only a document with an odd value, such as
+a number in place of a reading, is parsed level by level instead.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake import schemas
-from meteolake.functions.jsondoc import STRICT_JSON_FAILFAST, last_wins_entries, strict_cast, typed_number
+from meteolake.functions.jsondoc import STRICT_JSON, STRICT_JSON_FAILFAST, last_wins_entries, strict_cast, typed_number
 from meteolake.functions.timecols import ntz_literal, parse_observation_key
 from meteolake.operators.latest import latest_per_key
 from meteolake.sources import raw
@@ -30,6 +31,33 @@ PAYLOAD_TYPE = f"map<string,map<string,{READING_STRUCT}>>"
 DEFAULT_AS_OF_CUTOFF = _dt.datetime(2025, 3, 2, 0, 0, 0)
 
 
+def reading_texts(payload: Column) -> Column:
+    """A document as time -> station -> JSON text of the reading; a time whose value is not an object has no stations."""
+    times = F.from_json(payload, "map<string,string>", STRICT_JSON_FAILFAST)
+    by_level = F.transform_values(times, lambda _, value: F.from_json(value, "map<string,string>", STRICT_JSON))
+    return F.coalesce(F.from_json(payload, "map<string,map<string,string>>", STRICT_JSON), by_level)
+
+
+def parse_payload(payload: Column) -> Column:
+    """A document as ``PAYLOAD_TYPE``; a reading that is not an object has no measures."""
+    plain = F.from_json(payload, PAYLOAD_TYPE, STRICT_JSON)
+    # Only these can begin a string that would be taken for an object or array.
+    quoted = payload.contains('"{') | payload.contains('"[') | payload.contains('"\\')
+    by_reading = F.transform_values(reading_texts(payload), lambda _, readings: F.transform_values(readings, lambda _, text: parse_reading(text)))
+    return F.coalesce(F.when(~quoted, plain), by_reading)
+
+
+def parse_reading(text: Column) -> Column:
+    """One reading as ``READING_STRUCT``; a string that begins like an object keeps its quote, so it can't pass for one."""
+    fields = F.from_json(text, READING_STRUCT, STRICT_JSON)
+
+    def marked(field: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
+        return F.when(fields[field].substr(1, 1).isin("{", "[") & (kind == "STRING"), F.concat(F.lit('"'), fields[field])).otherwise(fields[field])
+
+    return F.when(text.isNotNull(), F.struct(*[marked(field).alias(field) for field, _ in schemas.MEASURE_FIELDS]))
+
+
 def raw_entries(polls: DataFrame, *columns: str) -> DataFrame:
     """Every (time key, station key) entry of every poll, reading kept as a struct.
 
@@ -39,7 +67,7 @@ def raw_entries(polls: DataFrame, *columns: str) -> DataFrame:
     """
     carried = ["ingested_at", *[c for c in columns if c != "ingested_at"]]
     polls = raw.spread_documents(polls.select(*carried, "payload"))
-    docs = polls.select(*carried, F.from_json("payload", PAYLOAD_TYPE, STRICT_JSON_FAILFAST).alias("doc"))
+    docs = polls.select(*carried, parse_payload(F.col("payload")).alias("doc"))
     times = docs.select(*carried, F.explode(last_wins_entries(F.col("doc"))).alias("t"))
     return times.select(
         *carried,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake import schemas
-from meteolake.functions.jsondoc import STRICT_JSON_FAILFAST, last_wins_entries
+from meteolake.functions.jsondoc import last_wins_entries
 from meteolake.functions.timecols import (
     day_index,
     from_hour_index,
@@ -17,7 +17,7 @@ from meteolake.functions.timecols import (
     parse_observation_key,
 )
 from meteolake.plans import observations
-from meteolake.plans.monitoring import LATE_AFTER_HOURS, READING_TEXT_TYPE, poll_identity
+from meteolake.plans.monitoring import LATE_AFTER_HOURS, poll_identity
 from meteolake.sources import raw
 
 
@@ -116,7 +116,7 @@ def feed_freshness(polls: DataFrame) -> DataFrame:
     row, so no entry row is made; a poll landed twice counts once.
     """
     polls = raw.spread_documents(polls.select("ingested_at", "payload"))
-    times = last_wins_entries(F.from_json("payload", READING_TEXT_TYPE, STRICT_JSON_FAILFAST))
+    times = last_wins_entries(observations.reading_texts(F.col("payload")))
     reported = F.filter(times, lambda t: F.exists(last_wins_entries(t["value"]), lambda s: s["value"].isNotNull()))
     newest = F.array_max(F.transform(reported, lambda t: parse_observation_key(t["key"])))
     distinct = polls.select("ingested_at", *poll_identity(F.col("payload")), newest.alias("newest")).distinct()

@@ -16,7 +16,7 @@ from meteolake.functions.jsondoc import STRICT_JSON, STRICT_JSON_FAILFAST, typed
 from meteolake.operators.latest import latest_per_key
 from meteolake.sources import raw
 
-FEATURES_TYPE = "array<struct<properties:string,geometry:string>>"
+FEATURE_TYPE = "properties string, geometry string"
 PROPERTIES_TYPE = "idEstacao string, localEstacao string"
 GEOMETRY_TYPE = "coordinates array<string>"
 
@@ -24,6 +24,7 @@ GEOMETRY_TYPE = "coordinates array<string>"
 def flatten_stations(polls: DataFrame, *carried: Column) -> DataFrame:
     """One typed row per feature that carries a station id, with its array position.
 
+    An element that is not an object has no id and is skipped.
     The id accepts a number or a numeric string and fails on anything else
     or on a value outside the 32-bit range (ANSI casts). A geometry that is not
     an object with coordinates gives a NULL position.
@@ -32,15 +33,16 @@ def flatten_stations(polls: DataFrame, *carried: Column) -> DataFrame:
         "ingested_at",
         "dt",
         *carried,
-        F.posexplode(F.from_json("payload", FEATURES_TYPE, STRICT_JSON_FAILFAST)).alias("position", "f"),
-    ).select(
+        F.posexplode(F.from_json("payload", "array<string>", STRICT_JSON_FAILFAST)).alias("position", "element"),
+    )
+    features = features.withColumn("f", F.from_json("element", FEATURE_TYPE, STRICT_JSON)).select(
         "*",
         F.from_json("f.properties", PROPERTIES_TYPE, STRICT_JSON).alias("properties"),
         F.from_json("f.geometry", GEOMETRY_TYPE, STRICT_JSON).alias("geometry"),
     )
     coords = F.col("geometry.coordinates")
     return features.where(F.col("properties.idEstacao").isNotNull()).select(
-        *[c for c in features.columns if c not in ("position", "f", "properties", "geometry")],
+        *[c for c in features.columns if c not in ("position", "element", "f", "properties", "geometry")],
         F.col("position").cast("int").alias("position"),
         typed_number(F.col("properties.idEstacao"), integer=True, what="station id", required=True).alias("station_id"),
         F.col("properties.localEstacao").alias("station_name"),

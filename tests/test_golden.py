@@ -8,7 +8,7 @@ import json
 import pytest
 
 from meteolake import schemas
-from meteolake.plans import delivery, observations, refresh, stations
+from meteolake.plans import delivery, monitoring, observations, refresh, stations
 
 # Made-up observation polls: null readings, an empty reading, a quoted number,
 # the -99 code, direction codes 9 and 10, and a correction in the second poll.
@@ -183,3 +183,24 @@ def test_geometry_that_is_no_object_gives_no_position(spark):
     polls = spark.createDataFrame([(stamp, stamp.date(), payload)], schemas.STATION_POLLS)
     (row,) = stations.flatten_stations(polls).collect()
     assert (row.station_id, row.station_name, row.longitude, row.latitude) == (101, "Alto", None, None)
+
+
+def test_odd_values_cost_no_other_reading(spark):
+    """Made-up polls in which a reading, a time or a station is not an object."""
+    odd = '{"2024-03-05T10:00": {"1": 5, "2": {"temperatura": 1.5}, "3": null, "4": {"temperatura": {"a": 1}}}, "2024-03-05T11:00": 7, "2024-03-05T12:00": {"2": [1]}}'
+    polls = spark.createDataFrame([(T(2024, 3, 5, 12), dt.date(2024, 3, 5), "12", odd)], schemas.OBSERVATION_POLLS)
+    found = {(r.station_id, r.hour_of_day): r.temperatura for r in observations.flatten_observations(polls).collect()}
+    assert found == {(1, 10): None, (2, 10): 1.5, (4, 10): None, (2, 12): None}
+    assert monitoring.poll_entry_counts(polls).count() == 1
+
+    features = '[5, null, "x", {"properties": {"idEstacao": 7}}, [1]]'
+    stations_polls = spark.createDataFrame([(T(2024, 3, 5, 2), dt.date(2024, 3, 5), features)], schemas.STATION_POLLS)
+    assert [(r.position, r.station_id) for r in stations.flatten_stations(stations_polls).collect()] == [(3, 7)]
+
+
+@pytest.mark.parametrize("text", ['"{}"', '"[1]"', r'"\u007b}"'])
+def test_a_string_that_looks_like_an_object_fails(spark, text):
+    payload = f'{{"2024-03-05T10:00": {{"1": {{"temperatura": {text}}}}}}}'
+    polls = spark.createDataFrame([(T(2024, 3, 5, 12), dt.date(2024, 3, 5), "12", payload)], schemas.OBSERVATION_POLLS)
+    with pytest.raises(Exception, match="invalid number"):
+        observations.flatten_observations(polls).collect()
