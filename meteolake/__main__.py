@@ -4,9 +4,11 @@
 * ``run NAME DATA_DIR OUTPUT`` runs one query over a folder of raw tables
   (``observation_polls``, ``station_polls``, ``landing_files``) and writes its
   result as Parquet to OUTPUT.
-* ``refresh DATA_DIR WAREHOUSE`` rebuilds and checks the seven derived tables
-  into WAREHOUSE, printing the check report; the exit code is 1 when a check
-  fails.
+  DATA_DIR may also be a warehouse; climate queries then read its stored tables.
+* ``refresh [DATA_DIR] WAREHOUSE`` rebuilds and checks the seven derived tables
+  of WAREHOUSE from the documents landed there, and from the raw tables of
+  DATA_DIR if given. It prints the check report; the exit code is 1 when a
+  check fails.
 * ``land FOLDER WAREHOUSE`` lands the files of ``FOLDER/observations`` and
   ``FOLDER/stations`` into the raw logs of WAREHOUSE and counts what became of
   them.
@@ -37,7 +39,6 @@ from meteolake.plans import (
     stations,
     stored,
 )
-from meteolake.sources import raw
 from meteolake.sources.store import Warehouse
 from meteolake.streaming import landing as stream_landing
 from meteolake.streaming import observations as stream_observations
@@ -80,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("output")
     rebuild = commands.add_parser("refresh", help="rebuild and check the derived tables")
-    rebuild.add_argument("data_dir")
+    rebuild.add_argument("data_dir", nargs="?")
     rebuild.add_argument("warehouse")
     land = commands.add_parser("land", help="land the files of a folder into the raw logs")
     land.add_argument("folder")
@@ -106,9 +107,8 @@ def main(argv: list[str] | None = None) -> int:
         differing = stored.warehouse_reconciliation(warehouse).where("not consistent").checkpoint()
         differing.orderBy("dt").show()
         return 0 if checks.where("not passed").isEmpty() and differing.isEmpty() else 1
-    result = refresh.checked_refresh(
-        Warehouse(spark, args.warehouse), raw.observation_polls(spark, args.data_dir), raw.station_polls(spark, args.data_dir)
-    )
+    warehouse = Warehouse(spark, args.warehouse)
+    result = refresh.checked_refresh(warehouse, *refresh.raw_history(warehouse, args.data_dir))
     result.checks.show(truncate=False)
     return 0 if result.passed else 1
 

@@ -8,6 +8,8 @@ broadcast threshold, and a shuffled join with skew splitting otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from meteolake.plans.observations import (
 )
 from meteolake.plans.stations import CURATED_STATIONS_CTE, curated_stations, dim_station
 from meteolake.sources import raw
+from meteolake.sources.store import Warehouse
 
 
 def compass_label(code: Column) -> Column:
@@ -101,23 +104,33 @@ def newest_hourly(entries: DataFrame) -> DataFrame:
     return fact_observation_hourly(with_time_parts(latest_per_key(entries, keys=["station_id"], order=order, carry=order)))
 
 
-# Jobs over a data folder holding the raw logs.
+# Jobs over a data folder, which holds the raw logs or is a warehouse with stored tables.
+
+
+def stored_or(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The delivery table ``name`` as stored in ``data_dir``, or as ``build`` derives it where none is stored."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.read("delivery", name) if warehouse.exists("delivery", name) else build()
 
 
 def hourly_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_observation_hourly(curated_observations(raw.observation_polls(spark, data_dir)))
+    build = lambda: fact_observation_hourly(curated_observations(raw.observation_polls(spark, data_dir)))
+    return stored_or(spark, data_dir, "fact_observation_hourly", build).select(*schemas.HOURLY_COLUMNS)
 
 
 def dim_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dim_station(curated_stations(raw.station_polls(spark, data_dir)))
+    build = lambda: dim_station(curated_stations(raw.station_polls(spark, data_dir)))
+    return stored_or(spark, data_dir, "dim_station", build).select(*schemas.DIM_STATION_COLUMNS)
 
 
 def enriched_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_observation_enriched(hourly_from(spark, data_dir), dim_from(spark, data_dir))
+    build = lambda: fact_observation_enriched(hourly_from(spark, data_dir), dim_from(spark, data_dir))
+    return stored_or(spark, data_dir, "fact_observation_enriched", build).select(*schemas.ENRICHED_COLUMNS)
 
 
 def daily_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_station_daily(hourly_from(spark, data_dir))
+    build = lambda: fact_station_daily(hourly_from(spark, data_dir))
+    return stored_or(spark, data_dir, "fact_station_daily", build).select(*schemas.DAILY_COLUMNS)
 
 
 def fact_observation_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,6 +171,18 @@ def observation_history(observation_polls: DataFrame, landed: DataFrame) -> Data
     return observation_polls.select(*cols).unionByName(landed.select(*cols))
 
 
+def raw_history(warehouse: Warehouse, data_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """All observation and station polls landed in ``warehouse``, with the raw tables of ``data_dir`` if given."""
+    landed_observations = landing.read_raw_log(warehouse, "observations").select(*schemas.OBSERVATION_POLLS.names)
+    landed_stations = landing.read_raw_log(warehouse, "stations").select(*schemas.STATION_POLLS.names)
+    if data_dir is None:
+        return landed_observations, landed_stations
+    return (
+        raw.observation_polls(warehouse.spark, data_dir).unionByName(landed_observations),
+        raw.station_polls(warehouse.spark, data_dir).unionByName(landed_stations),
+    )
+
+
 def merge_curated(warehouse: Warehouse, new_polls: DataFrame) -> list:
     """Merge the readings of new polls into the stored curated table; return the observation dates they fall on.
 
@@ -197,6 +209,43 @@ def refresh_daily_for(warehouse: Warehouse, days: list) -> None:
     warehouse.replace_partitions(daily.select(*schemas.DAILY_COLUMNS), "delivery", "fact_station_daily", ["dt"])
 
 
+def refresh_touched_days(warehouse: Warehouse, new_polls: DataFrame) -> RefreshResult:
+    """Bring all stored observation tables up to date with new polls, parsing only those.
+
+    The result equals a full rebuild with the stored station dimension. Only the
+    observation dates that the polls fall on are recomputed, each table is
+    checked on them, and a failed check stops the later tables. A station's
+    latest reading changes only if one of those days has it.
+    """
+    days = merge_curated(warehouse, new_polls)
+    results: list[tuple] = []
+
+    def touched(name: str) -> DataFrame:
+        return warehouse.read(LAYER_OF[name], name).where(F.col("dt").isin(days))
+
+    def latest() -> DataFrame:
+        enriched = touched("fact_observation_enriched").select(*schemas.ENRICHED_COLUMNS)
+        unchanged = warehouse.read("delivery", "fact_station_latest").where(~F.col("dt").isin(days)).select(*schemas.ENRICHED_COLUMNS)
+        return delivery.fact_station_latest(enriched.unionByName(unchanged))
+
+    steps = {
+        "fact_observation_hourly": lambda: delivery.fact_observation_hourly(touched("curated_observations").select(*schemas.CURATED_OBSERVATION_COLUMNS)),
+        "fact_observation_enriched": lambda: delivery.fact_observation_enriched(
+            touched("fact_observation_hourly").select(*schemas.HOURLY_COLUMNS), warehouse.read("delivery", "dim_station")
+        ),
+        "fact_station_daily": lambda: delivery.fact_station_daily(touched("fact_observation_hourly")),
+        "fact_station_latest": latest,
+    }
+    for name, build in steps.items():
+        partitions = PARTITIONS.get(name, ())
+        warehouse.write_version(build(), "delivery", name, partitions, whole=not partitions)
+        stored = touched(name) if partitions else warehouse.read("delivery", name)
+        results += check_rows(name, stored, DECLARED_CHECKS[name]["not_null"], DECLARED_CHECKS[name]["unique"])
+        if any(not r[4] for r in results):
+            return RefreshResult(results_frame(warehouse.spark, results), False)
+    return RefreshResult(results_frame(warehouse.spark, results), True)
+
+
 def refresh_daily_days(warehouse: Warehouse, new_polls: DataFrame) -> DataFrame:
     """Bring the stored curated and daily tables up to date with new polls; return the daily table.
 

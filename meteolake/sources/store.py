@@ -59,26 +59,27 @@ class Warehouse:
             return path_exists(self.spark, path)
         return current_version(self.spark, path) is not None
 
-    def _current_folders(self, layer: str, name: str) -> list[str]:
-        """The folders that make up the table now: of each partition, its newest version."""
-        path, current = self.path(layer, name), {}
-        for version in committed_versions(self.spark, path):
-            if version.endswith("-all"):
-                current = {}
-            folder = f"{path}/_version={version}"
-            hpath, fs = _hadoop_path(self.spark, folder)
-            names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-            current |= {n: f"{folder}/{n}" for n in names if "=" in n} or {"": folder}
-        if len(current) > 1:
-            current.pop("", None)  # an empty version of a partitioned table
-        return list(current.values())
+    def _current_folders(self, path: str) -> dict[str, str]:
+        """The folders that make up the table now, by partition; one under ``""`` if it has none.
+
+        The marker of the newest version lists them, so however many versions a
+        table has had, a read looks at one.
+        """
+        version = current_version(self.spark, path)
+        if version is None:
+            return {}
+        marker, fs = _hadoop_path(self.spark, f"{path}/_COMMITTED-{version}")
+        stream = fs.open(marker)
+        listed = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return dict(line.split("\t") for line in listed.splitlines())
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         path = self.path(layer, name)
-        folders = self._current_folders(layer, name)
+        folders = [f"{path}/{folder}" for folder in self._current_folders(path).values()] if layer != "raw" else []
         return reader.option("basePath", path).parquet(*folders).drop("_version") if folders else reader.parquet(path)
 
     def write_version(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), whole: bool = True, write=None) -> None:
@@ -92,7 +93,13 @@ class Warehouse:
             (writer.partitionBy(*partition_by) if partition_by else writer).parquet(target)
         else:
             write(df, target)
-        publish_pointer(self.spark, path, version)
+        hpath, fs = _hadoop_path(self.spark, target)
+        names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+        written = {n: f"_version={version}/{n}" for n in names if "=" in n} or {"": f"_version={version}"}
+        current = written if whole else self._current_folders(path) | written
+        if len(current) > 1:
+            current.pop("", None)  # an empty version of a partitioned table
+        publish_pointer(self.spark, path, version, "\n".join("\t".join(entry) for entry in current.items()))
 
     def replace(
         self,
@@ -116,8 +123,8 @@ class Warehouse:
         writer.parquet(self.path(layer, name))
 
 
-def publish_pointer(spark: SparkSession, table_path: str, version: str) -> None:
-    """Commit ``version`` of a versioned table after its files are written.
+def publish_pointer(spark: SparkSession, table_path: str, version: str, content: str = "") -> None:
+    """Commit ``version`` of a versioned table after its files are written; its marker holds ``content``.
 
     Each version gets its own marker ``_COMMITTED-<version>``, created under a
     temporary name and renamed into place. Readers take the greatest
@@ -127,7 +134,9 @@ def publish_pointer(spark: SparkSession, table_path: str, version: str) -> None:
     jvm = spark.sparkContext._jvm
     marker, fs = _hadoop_path(spark, f"{table_path}/_COMMITTED-{version}")
     tmp = jvm.org.apache.hadoop.fs.Path(f"{table_path}/_tmp-COMMITTED-{version}")
-    fs.create(tmp, False).close()
+    stream = fs.create(tmp, False)
+    stream.write(bytearray(content.encode()))
+    stream.close()
     if not fs.rename(tmp, marker):
         raise RuntimeError(f"could not commit {version} under {table_path}")
 

@@ -113,10 +113,12 @@ def start_poll_counts(polls: DataFrame, warehouse: Warehouse, checkpoint: str):
 
 # Jobs over a data folder: the raw observation log is followed as a stream.
 
+FILES_PER_BATCH = 1_000  # bounds what a batch reads when a long backlog waits
+
 
 def _stream_setup(spark: SparkSession, data_dir: str, purpose: str) -> tuple[DataFrame, Warehouse, str]:
     root = scratch_folder(spark, purpose)
-    polls = raw.stream_table(spark, data_dir, "observation_polls", schemas.OBSERVATION_POLLS)
+    polls = raw.stream_table(spark, data_dir, "observation_polls", schemas.OBSERVATION_POLLS, FILES_PER_BATCH)
     return polls, Warehouse(spark, f"{root}/warehouse"), f"{root}/checkpoint"
 
 

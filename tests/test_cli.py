@@ -50,4 +50,18 @@ def test_lands_a_folder_once(spark, tmp_path):
         }
         assert [landing.read_raw_log(warehouse, feed).count() for feed in landing.FEEDS] == [1, 1]
         assert landing.read_quarantine(warehouse).count() == 2
-    assert main(["land", str(tmp_path / "in"), str(tmp_path / "other")]) == 0
+
+
+def test_landed_documents_reach_the_tables_and_queries(spark, tmp_path):
+    # Made-up documents.
+    files = {"observations/a.json": '{"2025-03-01T10:00": {"7": {"temperatura": 4.5}, "8": 5}}', "stations/b.json": '[5, {"properties": {"idEstacao": 7, "localEstacao": "Alto"}}]'}
+    for name, body in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(body)
+    warehouse, out = str(tmp_path / "warehouse"), str(tmp_path / "out")
+    assert main(["land", str(tmp_path / "in"), warehouse]) == 0
+    assert main(["refresh", warehouse]) == 0
+    latest = {(r.station_id, r.station_name, r.temperatura) for r in Warehouse(spark, warehouse).read("delivery", "fact_station_latest").collect()}
+    assert latest == {(7, "Alto", 4.5), (8, None, None)}
+    assert main(["run", "station_month_summary", warehouse, out]) == 0
+    assert {r.station_id for r in spark.read.parquet(out).collect()} == {7, 8}

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from meteolake.config import scratch_folder
 from meteolake.plans import delivery, observations, refresh, stations
-from meteolake.sources import landing, raw
+from meteolake.sources import landing, raw, store
 from meteolake.sources.store import Warehouse
 from tests.conftest import data_dir, rows_of_spark
 
@@ -56,3 +58,26 @@ def test_hourly_run_equals_latest_over_history(spark):
     tables = refresh.derived_tables(history, raw.station_polls(spark, folder))
     want = tables["fact_station_latest"]
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_refreshing_touched_days_equals_a_rebuild(spark, sf0001, tmp_path):
+    polls, station_polls = raw.observation_polls(spark, sf0001), raw.station_polls(spark, sf0001)
+    cutoff = polls.agg(F.max("dt")).first()[0]
+    grown, rebuilt = Warehouse(spark, str(tmp_path / "grown")), Warehouse(spark, str(tmp_path / "rebuilt"))
+    refresh.checked_refresh(grown, polls.where(F.col("dt") < cutoff), station_polls)
+    assert refresh.refresh_touched_days(grown, polls.where(F.col("dt") == cutoff)).passed
+    refresh.checked_refresh(rebuilt, polls, station_polls)
+    for name, layer in refresh.LAYER_OF.items():
+        columns = rebuilt.read(layer, name).columns
+        assert rows_of_spark(grown.read(layer, name).select(columns)) == rows_of_spark(rebuilt.read(layer, name)), name
+
+
+def test_reads_look_at_one_version_however_many_there_are(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    day = lambda i: spark.range(1).select(F.lit(i).alias("n"), F.date_add(F.lit("2025-01-01").cast("date"), i % 3).alias("dt"))
+    for i in range(12):
+        warehouse.replace_partitions(day(i), "delivery", "t", ["dt"])
+    listed = []
+    monkeypatch.setattr(store, "_hadoop_path", lambda s, path, real=store._hadoop_path: listed.append(path) or real(s, path))
+    assert sorted(r.n for r in warehouse.read("delivery", "t").collect()) == [9, 10, 11]
+    assert len(listed) == 2  # the table's folder and its newest marker
