@@ -32,6 +32,7 @@ from meteolake.plans import (
     learning,
     monitoring,
     observations,
+    point_in_time,
     publish,
     refresh,
     reliability,
@@ -42,6 +43,7 @@ from meteolake.plans import (
 from meteolake.sources.store import Warehouse
 from meteolake.streaming import landing as stream_landing
 from meteolake.streaming import observations as stream_observations
+from meteolake.streaming import silence
 
 MODULES = [
     observations,
@@ -59,6 +61,8 @@ MODULES = [
     fire_danger,
     stream_landing,
     stream_observations,
+    point_in_time,
+    silence,
 ]
 
 
