@@ -158,11 +158,11 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words. Repeated items count once, items without words never occur, and an
     item with a null id marks spans but is not listed. Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     items = benchmark.select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    schema = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
+    schema = "doc_id long, text_key long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
@@ -170,7 +170,7 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hits = docs.mapInArrow(_search_shards(table), schema)
         found = hits if found is None else found.unionByName(hits)
     if blocks == 1:
-        return found
+        return found.drop("text_key")
     merged = F.aggregate(
         F.array_sort(F.flatten(F.collect_list("spans"))),
         F.lit(None).cast("array<struct<start: long, end: long>>"),
@@ -181,11 +181,13 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         ))
         .otherwise(F.concat(done, F.array(span))),
     )
-    return found.groupBy("doc_id").agg(
+    # Rows with the same doc_id and text have the same result, which is returned once for each.
+    return found.groupBy("doc_id", "text_key").agg(
+        (F.count("*") / blocks).cast("int").alias("rows"),
         F.max("n_words").alias("n_words"),
         F.coalesce(merged, F.array().cast("array<struct<start: long, end: long>>")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
+    ).select("doc_id", "n_words", "spans", "items", F.explode(F.sequence(F.lit(1), "rows"))).drop("col")
 
 
 def _search_shards(table):
@@ -212,11 +214,12 @@ def _search_shards(table):
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc_id").cast(pa.int64()),
+                    rows.column("text_key"),
                     pa.array(words.per_document(rows.num_rows), pa.int64()),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                     pa.array([sorted(x) for x in items], pa.list_(pa.string())),
                 ],
-                ["doc_id", "n_words", "spans", "items"],
+                ["doc_id", "text_key", "n_words", "spans", "items"],
             )
 
     return search

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from meteolake.llm.textscan import LETTERS, crc_remainder, documents, text_slices
 
 SAMPLE_DOCUMENTS = 64
-SAMPLE_CHARACTERS = 24_000
+SAMPLE_CHARACTERS = 24_000  # per language, in equal shares from its sampled documents
+PLACES, PLACE_CHARACTERS = 4, 750  # spread over a sampled document, from which its share is taken
 PIECE = 192
 UNDETERMINED = "und"
 _NEW_PHRASE = 1 << 30
@@ -73,12 +74,18 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
     return table[:size]
 
 
+def equal_shares(documents: list[list[str]]) -> list[str]:
+    """The beginning of every place of every document, as long as SAMPLE_CHARACTERS allow for all."""
+    share = max(1, SAMPLE_CHARACTERS // (PLACES * len(documents)))
+    return [place[:share] for places in documents for place in places]
+
+
 class CrossParser:
-    """Counts phrases of texts against the sample of every language."""
+    """Counts phrases of texts against the sample of every language, given as places of its documents."""
 
-    def __init__(self, samples: dict[str, list[str]]):
+    def __init__(self, samples: dict[str, list[list[str]]]):
         self.languages = sorted(samples)
-        lines = {lang: letters_of([t[:SAMPLE_CHARACTERS] for t in samples[lang]])[0][:SAMPLE_CHARACTERS] for lang in self.languages}
+        lines = {lang: letters_of(equal_shares(samples[lang]))[0] for lang in self.languages}
         alphabet = np.unique(np.concatenate([np.zeros(1, np.uint16), *lines.values()]))
         # Letters that no sample has share the last number.
         self.number = np.full(1 << 16, len(alphabet), np.uint8 if len(alphabet) < 255 else np.uint16)
@@ -119,23 +126,26 @@ class CrossParser:
         return out
 
 
-def sample_by_language(training: DataFrame) -> dict[str, list[str]]:
-    """At most SAMPLE_DOCUMENTS texts per language, spread over the table by a hash of the key.
+def sample_by_language(training: DataFrame) -> dict[str, list[list[str]]]:
+    """PLACES pieces of at most SAMPLE_DOCUMENTS texts per language, spread over the table by a hash of the key.
 
     Each is the smallest of its hash bucket, so partial aggregation leaves at
     most one text per language, bucket and task.
     """
     mark = F.xxhash64("doc_id")
+    # A text that is no longer than its places together is taken whole.
+    starts = [F.greatest(F.lit(i * PLACE_CHARACTERS), F.floor((F.length("text") - PLACE_CHARACTERS) * i / (PLACES - 1)).cast("int")) + 1 for i in range(PLACES)]
+    places = F.array(*[F.substr("text", start, F.lit(PLACE_CHARACTERS)) for start in starts])
     rows = (
         training.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
         .groupBy("lang", F.pmod(mark, F.lit(SAMPLE_DOCUMENTS)).alias("bucket"))
-        .agg(F.min(F.struct(mark.alias("mark"), F.substr("text", F.lit(1), F.lit(SAMPLE_CHARACTERS)).alias("text"))).alias("first"))
-        .select("lang", "first.mark", "first.text")
+        .agg(F.min(F.struct(mark.alias("mark"), places.alias("places"))).alias("first"))
+        .select("lang", "first.mark", "first.places")
         .collect()
     )
-    out: dict[str, list[str]] = {}
+    out: dict[str, list[list[str]]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.mark)):
-        out.setdefault(row.lang, []).append(row.text)
+        out.setdefault(row.lang, []).append(row.places)
     return out
 
 

@@ -7,6 +7,8 @@ import re
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from meteolake.llm import contamination
 from meteolake.llm.contamination import FmIndex, benchmark_spans, contamination_report, contamination_report_job
 
@@ -68,8 +70,11 @@ def test_odd_rows_match_direct_search(spark):
 def test_benchmark_in_blocks_gives_the_same_spans(spark, monkeypatch):
     docs, items = tables(spark)
     whole = {r.doc_id: r for r in benchmark_spans(docs, items).collect()}
+    repeated = docs.unionByName(docs.limit(3)).unionByName(docs.limit(2).withColumn("text", F.lit("other text")))
+    rows = sorted(benchmark_spans(repeated, items).collect(), key=str)
     monkeypatch.setattr(contamination, "BLOCK_BYTES", 60)
     assert {r.doc_id: r for r in benchmark_spans(docs, items).collect()} == whole
+    assert sorted(benchmark_spans(repeated, items).collect(), key=str) == rows and len(rows) == len(whole) + 5
 
 
 def test_whole_table_matches_direct_search(spark, sf001):
