@@ -29,6 +29,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Path and modification time in milliseconds of every empty file below ``folder``."""
+    hpath, fs = _hadoop_path(spark, folder)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and not name.startswith(("_", ".")):
+            found.append((status.getPath().toUri().toString(), status.getModificationTime()))
+    return found
+
+
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by the partition columns before a partitioned write.
 
