@@ -39,6 +39,7 @@ from meteolake.plans import (
     station_geo,
     stations,
     stored,
+    summaries,
 )
 from meteolake.sources.store import Warehouse
 from meteolake.streaming import landing as stream_landing
@@ -62,6 +63,7 @@ MODULES = [
     stream_landing,
     stream_observations,
     point_in_time,
+    summaries,
     silence,
 ]
 
