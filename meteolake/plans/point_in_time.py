@@ -20,6 +20,7 @@ from meteolake.sources import raw
 from meteolake.sources.store import Warehouse
 
 TABLE = "fact_observation_point_in_time"
+VERSION_COLUMNS = ["station_name", "longitude", "latitude", "station_valid_from"]
 COLUMNS = [*schemas.ENRICHED_COLUMNS, "station_valid_from"]
 
 
@@ -28,7 +29,14 @@ def label_point_in_time(hourly: DataFrame, history: DataFrame) -> DataFrame:
 
     ``history`` holds versions that do not overlap: valid from a date up to, not including, another or NULL.
     """
-    last_day = F.broadcast(hourly.agg(F.max("dt").alias("last_day")))
+    no_stations = hourly.sparkSession.createDataFrame([], "station_id long, station_name string, longitude double, latitude double")
+    labelled = delivery.fact_observation_enriched(hourly, no_stations).drop("station_name", "longitude", "latitude")
+    return with_station_versions(labelled, history).select(*COLUMNS)
+
+
+def with_station_versions(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows of (station_id, dt, ...) with the name, position and ``station_valid_from`` of the version valid on ``dt``."""
+    last_day = F.broadcast(rows.agg(F.max("dt").alias("last_day")))
     until = F.coalesce(F.date_sub("valid_to_dt", 1), "last_day")
     month = lambda day: F.trunc(day, "month")
     versions = history.join(last_day).where(F.col("valid_from_dt") <= until).select(
@@ -41,9 +49,7 @@ def label_point_in_time(hourly: DataFrame, history: DataFrame) -> DataFrame:
         F.explode(F.sequence(month("valid_from_dt"), month(until), F.expr("interval 1 month"))).alias("month"),
     )
     valid = (F.col("station_id") == F.col("listed_id")) & (month(F.col("dt")) == F.col("month")) & F.col("dt").between(F.col("station_valid_from"), F.col("until"))
-    no_stations = hourly.sparkSession.createDataFrame([], "station_id long, station_name string, longitude double, latitude double")
-    labelled = delivery.fact_observation_enriched(hourly, no_stations).drop("station_name", "longitude", "latitude")
-    return labelled.join(versions, valid, "left").select(*COLUMNS)
+    return rows.join(versions, valid, "left").select(*rows.columns, *VERSION_COLUMNS)
 
 
 def refresh_point_in_time(warehouse: Warehouse, station_polls: DataFrame) -> DataFrame:

@@ -172,14 +172,17 @@ def observation_history(observation_polls: DataFrame, landed: DataFrame) -> Data
 
 
 def raw_history(warehouse: Warehouse, data_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """All observation and station polls landed in ``warehouse``, with the raw tables of ``data_dir`` if given."""
+    """All observation and station polls landed in ``warehouse``, with the raw tables of ``data_dir`` if given.
+
+    Loads withdrawn in ``warehouse`` are left out of both.
+    """
     landed_observations = landing.read_raw_log(warehouse, "observations").select(*schemas.OBSERVATION_POLLS.names)
     landed_stations = landing.read_raw_log(warehouse, "stations").select(*schemas.STATION_POLLS.names)
     if data_dir is None:
         return landed_observations, landed_stations
     return (
-        raw.observation_polls(warehouse.spark, data_dir).unionByName(landed_observations),
-        raw.station_polls(warehouse.spark, data_dir).unionByName(landed_stations),
+        landing.without_withdrawn(warehouse, raw.observation_polls(warehouse.spark, data_dir), "observations").unionByName(landed_observations),
+        landing.without_withdrawn(warehouse, raw.station_polls(warehouse.spark, data_dir), "stations").unionByName(landed_stations),
     )
 
 
@@ -217,19 +220,31 @@ def refresh_touched_days(warehouse: Warehouse, new_polls: DataFrame) -> RefreshR
     checked on them, and a failed check stops the later tables. A station's
     latest reading changes only if one of those days has it.
     """
-    days = merge_curated(warehouse, new_polls)
+    return refresh_days(warehouse, merge_curated(warehouse, new_polls))
+
+
+def refresh_days(warehouse: Warehouse, days: list, curated: DataFrame | None = None) -> RefreshResult:
+    """Recompute and check the stored delivery tables for the observation dates ``days``.
+
+    They are built from the stored curated rows, or from ``curated`` if given:
+    all rows of those dates, which may lack some that were stored before.
+    """
     results: list[tuple] = []
 
     def touched(name: str) -> DataFrame:
         return warehouse.read(LAYER_OF[name], name).where(F.col("dt").isin(days))
 
     def latest() -> DataFrame:
+        if curated is not None:  # with a station's latest reading gone, an earlier day has the next one
+            return delivery.fact_station_latest(warehouse.read("delivery", "fact_observation_enriched").select(*schemas.ENRICHED_COLUMNS))
         enriched = touched("fact_observation_enriched").select(*schemas.ENRICHED_COLUMNS)
         unchanged = warehouse.read("delivery", "fact_station_latest").where(~F.col("dt").isin(days)).select(*schemas.ENRICHED_COLUMNS)
         return delivery.fact_station_latest(enriched.unionByName(unchanged))
 
     steps = {
-        "fact_observation_hourly": lambda: delivery.fact_observation_hourly(touched("curated_observations").select(*schemas.CURATED_OBSERVATION_COLUMNS)),
+        "fact_observation_hourly": lambda: delivery.fact_observation_hourly(
+            (touched("curated_observations") if curated is None else curated).select(*schemas.CURATED_OBSERVATION_COLUMNS)
+        ),
         "fact_observation_enriched": lambda: delivery.fact_observation_enriched(
             touched("fact_observation_hourly").select(*schemas.HOURLY_COLUMNS), warehouse.read("delivery", "dim_station")
         ),
@@ -238,7 +253,7 @@ def refresh_touched_days(warehouse: Warehouse, new_polls: DataFrame) -> RefreshR
     }
     for name, build in steps.items():
         partitions = PARTITIONS.get(name, ())
-        warehouse.write_version(build(), "delivery", name, partitions, whole=not partitions)
+        warehouse.write_version(build(), "delivery", name, partitions, whole=not partitions, replaced=days)
         stored = touched(name) if partitions else warehouse.read("delivery", name)
         results += check_rows(name, stored, DECLARED_CHECKS[name]["not_null"], DECLARED_CHECKS[name]["unique"])
         if any(not r[4] for r in results):
@@ -328,10 +343,22 @@ _HISTORY_SOURCE = f"""(
 ) p,"""
 
 
+_STATION_HISTORY_SOURCE = f"""(
+  SELECT ingested_at, dt, payload FROM station_polls
+  UNION ALL
+  SELECT ingested_at, dt, payload FROM ({ingest.LAND_STATION_FILES_SQL})
+)"""
+
+
 def _over_history(sql: str) -> str:
     return sql.replace("FROM observation_polls p,", "FROM " + _HISTORY_SOURCE)
 
 
+def over_landed_history(sql: str) -> str:
+    """``sql`` over the raw tables, reading the waiting documents of both feeds as landed."""
+    return _over_history(sql).replace("FROM station_polls\n", f"FROM {_STATION_HISTORY_SOURCE}\n")
+
+
 HOURLY_INGEST_AND_REFRESH_SQL = _over_history(delivery.FACT_STATION_LATEST_SQL)
 INCREMENTAL_DAILY_REFRESH_SQL = _over_history(delivery.FACT_STATION_DAILY_SQL)
 UPSERT_CURATED_OBSERVATIONS_SQL = _over_history(observations.CURATED_OBSERVATIONS_SQL)

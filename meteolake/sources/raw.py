@@ -36,6 +36,11 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "landing_files"), schemas.LANDING_FILES)
 
 
+def late_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station files that arrived late: (path, feed, modified_at, body)."""
+    return read_table(spark, table_path(data_dir, "late_station_files"), schemas.LANDING_FILES)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A raw table read as a stream of arriving Parquet files.
 

@@ -94,8 +94,11 @@ class Warehouse:
         folders = [f"{path}/{folder}" for folder in self._current_folders(path).values()] if layer != "raw" else []
         return reader.option("basePath", path).parquet(*folders).drop("_version") if folders else reader.parquet(path)
 
-    def write_version(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), whole: bool = True, write=None) -> None:
-        """Write ``df`` as a new version and commit it; ``write(df, path)`` may do the writing."""
+    def write_version(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), whole: bool = True, write=None, replaced: Sequence = ()) -> None:
+        """Write ``df`` as a new version and commit it; ``write(df, path)`` may do the writing.
+
+        Values of the partition column in ``replaced`` lose their stored rows even where ``df`` has none.
+        """
         path = self.path(layer, name)
         number = int((current_version(self.spark, path) or "0").split("-")[0]) + 1
         version = f"{number:010d}-{uuid.uuid4().hex[:8]}-{'all' if whole else 'part'}"
@@ -108,7 +111,11 @@ class Warehouse:
         hpath, fs = _hadoop_path(self.spark, target)
         names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
         written = {n: f"_version={version}/{n}" for n in names if "=" in n} or {"": f"_version={version}"}
-        current = written if whole else self._current_folders(path) | written
+        if partition_by and "" in written:
+            df.limit(0).write.mode("append").parquet(target)  # no rows, no partitions: keep the columns
+        emptied = {f"{column}={value}" for column in partition_by for value in replaced}
+        kept = {} if whole else {n: folder for n, folder in self._current_folders(path).items() if n not in emptied}
+        current = kept | written
         if len(current) > 1:
             current.pop("", None)  # an empty version of a partitioned table
         publish_pointer(self.spark, path, version, "\n".join("\t".join(entry) for entry in current.items()))
@@ -124,9 +131,9 @@ class Warehouse:
         self.write_version(df, layer, name, partition_by)
         return self.read(layer, name, df.schema).select(*df.columns)
 
-    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
-        """Replace only the partitions present in ``df``; other partitions are kept."""
-        self.write_version(df, layer, name, partition_by, whole=False)
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str], replaced: Sequence = ()) -> None:
+        """Replace only the partitions present in ``df`` or named in ``replaced``; other partitions are kept."""
+        self.write_version(df, layer, name, partition_by, whole=False, replaced=replaced)
 
     def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
         writer = _rebalanced(df, partition_by).write.mode("append")

@@ -15,7 +15,7 @@ import pytest
 
 from meteolake.config import build_session
 
-RAW_TABLES = ("observation_polls", "station_polls", "landing_files")
+RAW_TABLES = ("observation_polls", "station_polls", "landing_files", "late_station_files")
 
 
 def data_dir(scale: str) -> str:
