@@ -4,9 +4,11 @@ The lexicon is learned from labelled documents: words, and stems with any
 ending, that toxic texts use in many different places and clean texts do not.
 Its trie is intersected with Levenshtein automata of one edit, which gives one
 deterministic automaton that reads every word of a text and tells whether it
-is a term, a misspelled term or neither. A word's first letter must be right,
-digits stand for the letters they resemble, and only whole words of five or
-more letters may be misspelled.
+is a term, a misspelled term or neither. One letter may be missing, added,
+wrong or swapped with the next. A word's first letter must be right, digits
+stand for the letters they resemble, and only words and stems of five or more
+letters may be misspelled, a stem not in its last letter: with that open, it
+would match too many other words.
 
 Each term found is judged in a window of words around it: a term inside
 quotation marks is being quoted and counts for less than the same term used
@@ -30,6 +32,7 @@ from meteolake.sources.raw import table_path
 SAMPLE_ROWS = 8_000
 SHORTEST_STEM, LONGEST_STEM = 4, 12
 MISSPELLED_FROM = 5
+ANY_ENDING = 2
 WINDOW_CHARACTERS = 60
 QUOTES = '"“”„«»'
 # Digits and the letters they are written for.
@@ -102,7 +105,7 @@ class TermAutomaton:
 
     def __init__(self, terms: list[str]):
         trie: list[dict[str, int]] = [{}]
-        whole, stem, fuzzy = set(), set(), set()
+        whole, stem, fuzzy, fuzzy_whole, fuzzy_stem = set(), set(), set(), set(), set()
         for term in terms:
             node, letters = 0, "".join(chr(FOLDED[ord(c)]) if ord(c) < 1 << 16 else c for c in term.rstrip("*"))
             path = []
@@ -113,15 +116,18 @@ class TermAutomaton:
                 node = trie[node][letter]
                 path.append(node)
             (stem if term.endswith("*") else whole).add(node)
-            if not term.endswith("*") and len(letters) >= MISSPELLED_FROM:
+            if len(letters) >= MISSPELLED_FROM:
                 fuzzy.update(path)
+                (fuzzy_stem if term.endswith("*") else fuzzy_whole).add(node)
         alphabet = sorted({c for children in trie for c in children})
         self.letter = np.full(1 << 16, len(alphabet), np.int32)
         for i, c in enumerate(alphabet):
             self.letter[ord(c)] = i
         self.width = len(alphabet) + 1
 
-        def closure(states: set[tuple[int, int]]) -> frozenset:
+        # A state is a node with 0 or 1 edits, with the letter still due after a swap, or
+        # with ANY_ENDING after a misspelled stem.
+        def closure(states: set[tuple[int, int | str]]) -> frozenset:
             # A lexicon letter may be missing from the word, but not the first.
             skipped = {(child, 1) for node, edits in states if not edits and node for child in trie[node].values() if child in fuzzy}
             return frozenset(s for s in states | skipped if s[1] == 0 or (s[0], 0) not in states)
@@ -132,22 +138,32 @@ class TermAutomaton:
             current = waiting.pop()
             rows[number[current]] = row = []
             for letter in [*alphabet, None]:
-                after: set[tuple[int, int]] = set()
+                after: set[tuple[int, int | str]] = set()
                 for node, edits in current:
+                    if edits == ANY_ENDING:
+                        after.add((node, edits))
+                        continue
+                    if isinstance(edits, str):
+                        if edits == letter:
+                            after.update((node, e) for e in ([1, ANY_ENDING] if node in fuzzy_stem else [1]))
+                        continue
                     if node in stem and edits == 0:
                         after = {(node, 0)}
                         break
                     if letter in trie[node]:
                         after.add((trie[node][letter], edits))
+                        if edits and trie[node][letter] in fuzzy_stem:
+                            after.add((trie[node][letter], ANY_ENDING))
                     if not edits and node in fuzzy:
                         after.add((node, 1))
                         after.update((child, 1) for child in trie[node].values() if child in fuzzy)
+                        after.update((trie[child][letter], due) for due, child in trie[node].items() if due != letter and letter in trie[child])
                 after = {(n, e) for n, e in after if not e or n in fuzzy}
                 if (target := closure(after)) not in number:
                     number[target] = len(number)
                     waiting.append(target)
                     exact = any(e == 0 and n in whole | stem for n, e in target)
-                    self.verdict.append(self.TERM if exact else self.MISSPELLED if any(n in whole for n, e in target if e) else self.NEITHER)
+                    self.verdict.append(self.TERM if exact else self.MISSPELLED if any(e == ANY_ENDING or e == 1 and n in fuzzy_whole for n, e in target) else self.NEITHER)
                 row.append(number[target])
         self.verdict = np.array(self.verdict)
         self.table = np.array([rows[i] for i in range(len(number))], np.int32).ravel()
