@@ -25,7 +25,9 @@ from collections.abc import Callable
 
 from meteolake.config import build_session
 from meteolake.plans import (
+    bulletin,
     climate,
+    corrections,
     delivery,
     fire_danger,
     ingest,
@@ -37,9 +39,11 @@ from meteolake.plans import (
     refresh,
     reliability,
     station_geo,
+    station_series,
     stations,
     stored,
     summaries,
+    weather_fields,
 )
 from meteolake.sources.store import Warehouse
 from meteolake.streaming import landing as stream_landing
@@ -65,6 +69,10 @@ MODULES = [
     point_in_time,
     summaries,
     silence,
+    bulletin,
+    corrections,
+    station_series,
+    weather_fields,
 ]
 
 

@@ -16,7 +16,7 @@ def test_lists_every_query(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "fact_station_daily" in listed and "stream_landing" in listed
-    assert len(listed) == len(available_queries()) == 78
+    assert len(listed) == len(available_queries()) == 87
 
 
 def test_run_and_refresh(spark):
