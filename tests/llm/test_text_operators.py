@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 import uuid
 import zlib
@@ -170,6 +171,39 @@ def test_all_lines_with_up_to_a_fifth_of_their_words_edited_are_found(spark):
     assert found == near
 
 
+def test_near_lines_match_brute_force_where_all_lines_share_their_words(spark):
+    """Made-up lines of few different words, so that each block holds very many lines."""
+    rng = random.Random(5)
+    texts = []
+    for size, words, count in ((10, 6, 250), (13, 9, 250), (44, 12, 40)):
+        for _ in range(count):
+            line = [f"word{rng.randrange(words)}" for _ in range(size)]
+            texts.append(line)
+            if rng.random() < 0.3:
+                line = list(line)
+                for _ in range(size // 5):
+                    line[rng.randrange(size)] = f"word{rng.randrange(words)}"
+                texts.append(line)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row[-1]
+
+    group = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if group[i] != group[j] and abs(len(a) - len(texts[j])) <= 8 and edits(a, texts[j]) <= max(len(a), len(texts[j])) // 5:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id for r in line_dedup.drop_repeated_lines(docs).collect() if r.lines_dropped}
+    assert found == {i for i, g in enumerate(group) if g != i}
+
+
 def test_token_rollup(spark, tmp_path):
     rollup, ranks = TokenRollup(spark, str(tmp_path / uuid.uuid4().hex)), read_ranks("byte_bpe_50k")
     docs = lambda *rows: spark.createDataFrame(list(rows), "doc_id long, text string, source string, lang string")
