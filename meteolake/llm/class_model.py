@@ -113,7 +113,7 @@ def neighbours(numbers: np.ndarray, document: np.ndarray, documents: int, end: i
     return np.r_[end, line[:-1]], line
 
 
-def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8) -> np.ndarray:
+def exchange_classes(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """Assign symbols to classes so that neighbouring classes tell most about each other.
 
     Symbols start out dealt by frequency. In each pass every symbol moves to
@@ -128,7 +128,9 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8)
     table = np.zeros((size, size))
     np.add.at(table, (group[:, None], group[None, :]), pairs)
     entropy = lambda x: x * np.log(np.maximum(x, 1))
-    for _ in range(passes):
+    total = pairs.sum()
+    moved = 1
+    while moved:
         moved = 0
         for s in order:
             if s == END or not pairs[s].any():
@@ -141,20 +143,21 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8)
             table[own] -= out
             table[:, own] -= into
             table[own, own] -= self_pair
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            rows, columns = table.sum(axis=1) + into, table.sum(axis=0) + out
             # Likelihood gained by joining class c: its row, its column and the cell where they cross.
             gain = (entropy(table + out) - entropy(table)).sum(axis=1) + (entropy(table + into[:, None]) - entropy(table)).sum(axis=0)
             cell = np.diagonal(table)
             gain += entropy(cell + out + into + self_pair) - entropy(cell + out) - entropy(cell + into) + entropy(cell)
             gain -= entropy(rows + out.sum() + self_pair) - entropy(rows) + entropy(columns + into.sum() + self_pair) - entropy(columns)
             best = int(np.argmax(gain[:classes]))
+            # A move must gain more than rounding errors, so that the passes come to an end.
+            if gain[best] <= gain[own] + 1e-9 * total:
+                best = own
             group[s] = best
             table[best] += out
             table[:, best] += into
             table[best, best] += self_pair
             moved += best != own
-        if not moved:
-            break
     return group
 
 

@@ -10,6 +10,7 @@ import uuid
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from meteolake.llm import class_model, fingerprints, language, line_dedup, quality, toxicity
@@ -115,6 +116,28 @@ def test_language_model_counts(spark, sf001, texts, monkeypatch, whole_counts):
     assert score > base
 
 
+def test_exchange_ends_only_when_no_symbol_gains_by_moving():
+    rng, size, classes = np.random.default_rng(3), 200, 8
+    hidden = rng.integers(0, 20, size)
+    follows = rng.dirichlet(np.full(20, 0.3), 20)[hidden][:, hidden] / np.arange(1, size + 1)
+    pairs = np.zeros((class_model.SYMBOLS, class_model.SYMBOLS))
+    pairs[:size, :size] = rng.poisson(follows * 30)
+    group = class_model.exchange_classes(pairs, classes)[:size]
+
+    def likelihood(group):
+        member = np.eye(classes)[group]
+        table = member.T @ pairs[:size, :size] @ member
+        entropy = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+        return entropy(table) - entropy(table.sum(axis=0)) - entropy(table.sum(axis=1))
+
+    best = likelihood(group)
+    for symbol in np.flatnonzero(pairs[:size].any(axis=1)):
+        for other in range(classes):
+            moved = group.copy()
+            moved[symbol] = other
+            assert likelihood(moved) <= best + 1e-4
+
+
 def test_language_model_on_odd_tables(spark, odd):
     assert {r.n_tokens for r in class_model.log_probabilities(odd, odd.limit(0)).collect()} == {1, 2, 4, 30_001}
     assert all(r.score < 0 for r in class_model.log_probabilities(odd, odd).collect())
