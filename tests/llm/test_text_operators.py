@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meteolake.llm import class_model, fingerprints, language, line_dedup, quality, toxicity
@@ -194,6 +195,24 @@ def test_all_lines_with_up_to_a_fifth_of_their_words_edited_are_found(spark):
     assert found == near
 
 
+def test_links_of_a_crowd_are_fewer_than_its_lines():
+    """Made-up lines: copies of one line with a tenth of the words changed, and lines unlike all others."""
+    rng = np.random.default_rng(2)
+    lines = rng.integers(0x4000, 0x8000, (400, 60))
+    lines[:300] = lines[0]
+    for line in lines[:300]:
+        line[rng.integers(0, 60, 6)] = rng.integers(0x4000, 0x8000, 6)
+    crowd = {"line_key": range(400), "crowd": [7] * 400, "known": range(400), "crowds": [[7, 9]] * 400, "letters": ["".join(map(chr, x)) for x in lines]}
+    links = line_dedup.links_apart(pa.table(crowd)).to_pylist()
+    group = list(range(400))
+    for link in links:
+        low, high = sorted((group[link["src"]], group[link["dst"]]))
+        group = [low if g == high else g for g in group]
+    assert len(links) == 299 and group == [0] * 300 + list(range(300, 400))
+    # Lines that also meet in an earlier crowd are compared there.
+    assert line_dedup.links_apart(pa.table(crowd | {"crowds": [[3, 7]] * 400})).num_rows == 0
+
+
 def test_near_lines_match_brute_force_where_all_lines_share_their_words(spark):
     """Made-up lines of few different words, so that each block holds very many lines."""
     rng = random.Random(5)
