@@ -213,6 +213,41 @@ def test_links_of_a_crowd_are_fewer_than_its_lines():
     assert line_dedup.links_apart(pa.table(crowd | {"crowds": [[3, 7]] * 400})).num_rows == 0
 
 
+def test_a_crowd_is_compared_in_parts_of_bounded_size(monkeypatch):
+    """Made-up lines of which each has one word of its own."""
+    lines = ["".join(map(chr, [*range(0x4000, 0x4013), 0x5000 + i])) for i in range(300)]
+    crowd = {"line_key": range(300), "crowd": [7] * 300, "known": range(300), "crowds": [[7]] * 300, "letters": lines}
+    compared, within = [], line_dedup.within
+    monkeypatch.setattr(line_dedup, "COMPARED_LETTERS", 1000)
+    monkeypatch.setattr(line_dedup, "within", lambda line, others, edits: compared.append(len(others)) or within(line, others, edits))
+    assert line_dedup.links_apart(pa.table(crowd)).num_rows == 299
+    assert max(compared) * 20 <= 1000 and sum(compared) == 299
+
+
+def test_the_same_lines_under_several_blocks_are_one_crowd(spark):
+    """Made-up lines that only differ in their last word, among lines unlike them."""
+    shared = " ".join(f"shared{i}" for i in range(30))
+    rows = [(i, f"{shared} last{i}") for i in range(100)] + [(100 + i, " ".join(f"other{i}x{j}" for j in range(30))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    crowds = line_dedup.meetings(line_dedup.filed_lines(docs)).where("shared = 0").distinct().groupBy("dst").count()
+    assert [r["count"] for r in crowds.collect()] == [100]
+
+
+def test_lines_of_different_groups_under_a_block_are_not_alike():
+    """Made-up bits of 300 lines, each a few flips away from another line's."""
+    rng, rows = np.random.default_rng(4), np.zeros(300, line_dedup.FILED)
+    rows["line"], rows["words"] = rng.integers(-1 << 62, 1 << 62, 300), rng.integers(10, 16, 300)
+    rows["bits"] = rng.integers(0, 1 << 62, 300)
+    for i in range(40, 300):
+        rows["bits"][i] = rows["bits"][rng.integers(0, i)] ^ np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, 4).astype(np.uint64))
+    rows.sort(order="words")
+    group = list(range(300))
+    for a, b in line_dedup.alike(rows, 1 << 20).T.tolist():
+        group = [group[a] if g == group[b] else g for g in group]
+    found = line_dedup.alike_groups(rows).tolist()
+    assert len(set(zip(group, found, strict=True))) == len(set(group)) == len(set(found)) < 200
+
+
 def test_near_lines_match_brute_force_where_all_lines_share_their_words(spark):
     """Made-up lines of few different words, so that each block holds very many lines."""
     rng = random.Random(5)
