@@ -224,6 +224,16 @@ def test_a_crowd_is_compared_in_parts_of_bounded_size(monkeypatch):
     assert max(compared) * 20 <= 1000 and sum(compared) == 299
 
 
+def test_lines_are_not_filed_under_a_phrase_that_many_share(spark):
+    """Made-up lines of common words; a third of them also hold a phrase whose words are rarer than the others."""
+    rng = random.Random(6)
+    lines = [[f"word{rng.randrange(60)}" for _ in range(22 if i < 300 else 30)] for i in range(900)]
+    phrase = [f"phrase{i}" for i in range(8)]
+    docs = spark.createDataFrame([(i, " ".join([*x[:9], *phrase, *x[9:]] if i < 300 else x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    shards = line_dedup.filed_lines(docs).groupBy("shard").agg({"rows": "collect_list"}).collect()
+    assert max(np.unique(np.frombuffer(b"".join(rows), line_dedup.FILED)["block"], return_counts=True)[1].max() for _, rows in shards) < 100
+
+
 def test_the_same_lines_under_several_blocks_are_one_crowd(spark):
     """Made-up lines that only differ in their last word, among lines unlike them."""
     shared = " ".join(f"shared{i}" for i in range(30))
